@@ -27,8 +27,9 @@ def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EQUATORIAL_RADIUS_M) -
     la1, lo1, la2, lo2 = (F.radians(_col(c)) for c in (lat1, lon1, lat2, lon2))
     a = (F.pow(F.sin((la2 - la1) / 2), 2)
          + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2))
-    # Clamp against rounding just above 1 before the arcsine.
-    return F.lit(2.0 * radius_m) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # Clamp rounding just above 1 before the arcsine; ``least`` would turn a
+    # null into 1, so the clamp keeps nulls.
+    return F.lit(2.0 * radius_m) * F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a)))
 
 
 def haversine_km(lat1, lon1, lat2, lon2, radius_m: float = EQUATORIAL_RADIUS_M) -> Column:

@@ -24,7 +24,7 @@ def _haversine_km_expr(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     la1, lo1, la2, lo2 = F.radians(lat1), F.radians(lon1), F.radians(lat2), F.radians(lon2)
     a = (F.pow(F.sin((la2 - la1) / 2), 2)
          + F.cos(la1) * F.cos(la2) * F.pow(F.sin((lo2 - lo1) / 2), 2))
-    return F.lit(2.0 * radius_m / 1000.0) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    return F.lit(2.0 * radius_m / 1000.0) * F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a)))
 
 
 def collect_ports(ports: DataFrame, max_ports: int = MAX_INLINE_PORTS) -> list[tuple]:

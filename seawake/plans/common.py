@@ -87,7 +87,7 @@ CLEANED_MESSAGES_SQL = CLEANED_CTE + "SELECT * FROM cleaned"
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_m: float) -> str:
     """Great-circle distance in km as a DuckDB expression."""
-    return (f"({2.0 * radius_m / 1000.0} * asin(sqrt(least(1.0, "
-            f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
-            f"cos(radians({lat1})) * cos(radians({lat2})) * "
-            f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))")
+    a = (f"(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+         f"cos(radians({lat1})) * cos(radians({lat2})) * "
+         f"pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
+    return f"({2.0 * radius_m / 1000.0} * asin(sqrt(CASE WHEN {a} > 1.0 THEN 1.0 ELSE {a} END)))"
