@@ -31,16 +31,17 @@ def time_deltas(df: DataFrame, gap_s: int = 3600, chunk_s: int = DEFAULT_CHUNK_S
     return n.select("mmsi", "ts", "id", dt.alias("dt_s"), (dt > gap_s).alias("gap_over_1h"))
 
 
-def kinematics(df: DataFrame, eps: float = 1e-6, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+def kinematics(df: DataFrame, eps: float = 1e-6, chunk_s: int = DEFAULT_CHUNK_S,
+               keep=()) -> DataFrame:
     """Time step, coordinate changes, speed in degrees per second and its change.
 
     dx is the change in latitude and dy in longitude; all are 0 on a
     vessel's first report.  ``accel`` is the plain difference of consecutive
     speeds, not divided by time.
     """
-    n = add_neighbors(df.select("mmsi", "ts", "id", "lat", "lon"), ["ts", "lat", "lon"],
+    extra = [c for c in keep if c not in ("mmsi", "ts", "id", "lat", "lon")]
+    n = add_neighbors(df.select("mmsi", "ts", "id", "lat", "lon", *extra), ["ts", "lat", "lon"],
                       back=2, chunk_s=chunk_s)
-
     dt1 = F.coalesce((_secs("ts") - _secs("ts_prev1")).cast("double"), F.lit(0.0))
     dx1 = F.coalesce(F.col("lat") - F.col("lat_prev1"), F.lit(0.0))
     dy1 = F.coalesce(F.col("lon") - F.col("lon_prev1"), F.lit(0.0))
@@ -50,7 +51,8 @@ def kinematics(df: DataFrame, eps: float = 1e-6, chunk_s: int = DEFAULT_CHUNK_S)
     speed1 = F.sqrt(dx1 * dx1 + dy1 * dy1) / (dt1 + F.lit(eps))
     speed2 = F.sqrt(dx2 * dx2 + dy2 * dy2) / (dt2 + F.lit(eps))
     accel = F.when(F.col("ts_prev1").isNull(), F.lit(0.0)).otherwise(speed1 - speed2)
-    return n.select("mmsi", "ts", "id", dt1.alias("dt"), dx1.alias("dx"), dy1.alias("dy"),
+    return n.select("mmsi", "ts", "id", *[c for c in keep if c not in ("mmsi", "ts", "id")],
+                    dt1.alias("dt"), dx1.alias("dx"), dy1.alias("dy"),
                     speed1.alias("speed_calc"), accel.alias("accel"))
 
 

@@ -36,3 +36,12 @@ def test_correlation_symmetry(spark, small_dir):
         assert r.n == other.n and (r.r is None) == (other.r is None)
         if r.r is not None:
             assert -1 <= r.r <= 1 and abs(r.r - other.r) < 1e-12
+
+
+def test_classification_metrics_example(spark):
+    from seawake.learning.metrics import classification_metrics
+    # True 71, 80, 80, 80, 70 (tens 70, 80, 80, 80, 70) against 71, 80, 80, 80, 60.
+    cells = spark.createDataFrame([(70, 70, 1), (80, 80, 3), (70, 60, 1)],
+                                  "true_type int, predicted_type int, count long")
+    r = classification_metrics(cells).first()
+    assert r.n == 5 and abs(r.accuracy - 0.8) < 1e-12 and abs(r.nir - 0.6) < 1e-12
