@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seawake.learning import metrics, prepare
+from seawake.learning import metrics, prepare, regress
 from seawake.operators import trajectory as tr
 from seawake.plans.common import CLEANED_CTE, TYPED_MESSAGES_SQL, cleaned_messages, typed_messages
 from seawake.sources.tables import read_table
@@ -53,6 +53,15 @@ def poly_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputed.select("mmsi", "ts", prepare.poly_terms(imputed).alias("terms"))
 
 
+def fit_speed_linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tanker speed on length and draft: exact least squares on a seeded 70/30 row split."""
+    rows = (cleaned_messages(spark, data_dir)
+            .filter((F.col("vessel_type") == 80) & F.col("sog").between(0, 50)
+                    & F.col("length").isNotNull() & F.col("draft").isNotNull())
+            .select("id", "sog", "length", "draft"))
+    return regress.fit_speed_linear(prepare.split_rows(rows))
+
+
 def vote_vessel_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.vote_by_vessel(read_table(spark, data_dir, "type_predictions"))
 
