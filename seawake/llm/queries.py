@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seawake.llm import mixing, ngram_join, packing, secret_scan, toxicity
+from seawake.llm import (document_likelihood, graph_search, mixing, ngram_join, packing,
+                         personal_data, product_search, repeated_passages, secret_scan, toxicity)
 from seawake.sources.tables import read_table
 
 #: Documents from this score on count as toxic.
@@ -69,3 +70,46 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = packing.pack(read_table(spark, data_dir, "documents"), default_tokenizer())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "window")
+
+
+def _searched(vectors: DataFrame, every: int) -> tuple[DataFrame, DataFrame]:
+    """All vectors, and as queries those whose id is divisible by ``every``."""
+    return vectors, vectors.filter(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return graph_search.nearest(*_searched(vectors, 50), k=5)
+
+
+def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth embedding, in whole 64ths."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.when(usable, steps).alias("vector"))
+    return product_search.largest_products(*_searched(vectors, 20), k=20)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document; a seventh of the documents is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = document_likelihood.score_documents(docs, docs.filter(~held_out(7)))
+    return scores.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document; the patterns label the table that the random field learns from."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.labelled_texts(docs))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *(count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)),
+        F.sha2(spans_text(F.col("base"), personal_data.KINDS), 256).alias("base_sha256"),
+        spans_text(F.col("spans"), personal_data.KINDS).alias("spans"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's passages of fifty words or more that other documents repeat."""
+    return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents"))
