@@ -12,8 +12,9 @@ pairs inside a group:
    them and by a band of set sizes, as linked sets differ little in size.
    A large tile is cut into blocks, and pairs of blocks into cells of bounded
    size.
-4. In a cell, hashed bitmaps of the sets bound each overlap from above; what
-   passes is decided by intersecting the sorted sets.  Texts already connected
+4. Hashed bitmaps of the sets bound each overlap in a cell from above.  Only
+   texts that may have a link there send their sets, and what passes a wider
+   bitmap is decided by intersecting the sorted sets.  Texts already connected
    are not compared again, and a cell returns one link per text, not per pair.
 """
 
@@ -81,10 +82,10 @@ def common_shingles(docs: DataFrame, size: int, keep: int = COMMON_SHINGLES) ->
 
 
 def signatures(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, digest, listed): set size, a digest of the set, and its listed shingles."""
+    """(doc_id, n_shingles, digest, listed, bitmap): set size, a digest of the set, its listed shingles, its bits."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
     out = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()),
-                     ("listed", pa.list_(pa.int64()))])
+                     ("listed", pa.list_(pa.int64())), ("bitmap", pa.binary())])
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, often = common.value
@@ -93,7 +94,7 @@ def signatures(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PE
             for batch, i, own in _sets(batches, size):
                 doc_id = batch.column(0)[i].as_py()
                 if not len(own):
-                    yield doc_id, 0, None, None
+                    yield doc_id, 0, None, None, None
                     continue
                 count = np.zeros(len(own), np.int64)
                 if len(known):
@@ -102,11 +103,12 @@ def signatures(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PE
                 # Linked sets share at least percent of the larger one, so one of these many.
                 listed = len(own) - -(-percent * len(own) // 100) + 1
                 first = np.argsort(count, kind="stable")[:listed]
-                yield doc_id, len(own), xxhash.xxh3_128_digest(own.tobytes()), own[first].view(np.int64)
+                yield (doc_id, len(own), xxhash.xxh3_128_digest(own.tobytes()), own[first].view(np.int64),
+                       bitmap(own, width(len(own))).tobytes())
         yield from pieces(rows(), out)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, listed array<long>")
+        sign, "doc_id long, n_shingles long, digest binary, listed array<long>, bitmap binary")
 
 
 def cells(representatives: DataFrame) -> DataFrame:
@@ -137,16 +139,61 @@ def cells(representatives: DataFrame) -> DataFrame:
                     F.least("block", "other").alias("row"), F.greatest("block", "other").alias("col")))
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One bit for each hash in a bitmap at least four times as wide as the largest set."""
-    bits = 1 << max(6, int(4 * max(map(len, sets)) - 1).bit_length())
-    out = np.zeros((len(sets), bits // 64), np.uint64)
-    for i, own in enumerate(sets):
-        at = own & np.uint64(bits - 1)
-        np.bitwise_or.at(out[i], (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+def bitmap(own: np.ndarray, bits: int) -> np.ndarray:
+    """One bit for each hash; ``bits`` is a power of two from 64 on."""
+    out = np.zeros(bits // 64, np.uint64)
+    at = own & np.uint64(bits - 1)
+    np.bitwise_or.at(out, (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
     return out
 
 
+def width(n: int) -> int:
+    """The least power of two from 64 on that is not below ``n``."""
+    return 1 << max(6, int(n - 1).bit_length())
+
+
+def within_bound(maps: np.ndarray, n: np.ndarray, i: int, j: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the sets ``j`` can be similar enough to set ``i``: bits that differ stem from hashes that do."""
+    both = n[j] + n[i]
+    apart = np.bitwise_count(maps[j] ^ maps[i]).sum(axis=1, dtype=np.int64)
+    return j[(both - apart) * (100 + percent) >= 2 * percent * both]
+
+
+def comparable(n: np.ndarray, lower: np.ndarray, block: np.ndarray, i: int, percent: int) -> np.ndarray:
+    """The later sets that this cell compares with set ``i``.
+
+    Pairs of two texts above the band, or of one block in a cell of two, are
+    left to other cells.
+    """
+    rest = slice(i + 1, None)
+    able = (lower[rest] | lower[i]) & (100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i]))
+    if block.min() != block.max():
+        able &= block[rest] != block[i]
+    return np.flatnonzero(able) + i + 1
+
+
+def keep_possible(placed: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``placed`` whose small bitmaps allow a link inside their cell."""
+    columns = placed.columns
+
+    def prune(cell: pa.Table) -> pa.Table:
+        maps = [np.frombuffer(m, np.uint64) for m in cell.column("bitmap").to_pylist()]
+        narrow = min(map(len, maps))
+        # A wider bitmap folds into a narrower one: both take a hash's lowest bits.
+        maps = np.stack([np.bitwise_or.reduce(m.reshape(-1, narrow), axis=0) for m in maps])
+        n, lower, block = (cell.column(c).to_numpy() for c in ("n_shingles", "lower", "block"))
+        possible = np.zeros(len(maps), bool)
+        for i in range(len(maps) - 1):
+            j = within_bound(maps, n, i, comparable(n, lower, block, i, percent), percent)
+            possible[j] = True
+            possible[i] |= len(j) > 0
+        return cell.filter(pa.array(possible)).select(columns)
+
+    sized = signed.select("doc_id", "n_shingles", "bitmap")
+    return (placed.join(sized, "doc_id").groupBy("leader", "band", "row", "col")
+            .applyInArrow(prune, placed.schema))
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
     """Size of the intersection of two sorted sets."""
     if len(a) > len(b):
@@ -155,27 +202,14 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def group_sets(sets: list[np.ndarray], lower: np.ndarray, block: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the position of the first set that it is connected with inside this cell.
-
-    Pairs of two texts above the band, or of one block in a cell of two, are
-    left to other cells.
-    """
+    """For each set the position of the first set that it is connected with inside this cell."""
     n = np.array([len(s) for s in sets])
-    maps = bitmaps(sets)
+    bits = 4 * width(n.max())
+    maps = np.stack([bitmap(s, bits) for s in sets])
     group = np.arange(len(sets))
-    across = len(np.unique(block)) > 1
     for i in range(len(sets) - 1):
-        rest = slice(i + 1, None)
-        able = (group[rest] != group[i]) & (lower[rest] | lower[i])
-        able &= 100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i])
-        if across:
-            able &= block[rest] != block[i]
-        j = np.flatnonzero(able) + i + 1
-        if not len(j):
-            continue
-        both = n[j] + n[i]
-        apart = np.bitwise_count(maps[j] ^ maps[i]).sum(axis=1, dtype=np.int64)
-        for k in j[(both - apart) * (100 + percent) >= 2 * percent * both].tolist():
+        j = comparable(n, lower, block, i, percent)
+        for k in within_bound(maps, n, i, j[group[j] != group[i]], percent).tolist():
             if group[k] == group[i]:
                 continue
             common = overlap(sets[i], sets[k])
@@ -227,7 +261,8 @@ def link_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
     signed = materialize(spark, signatures(docs, size, percent), "shingle-signatures")
     equal = signed.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     representatives = signed.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    groups = smallest_reachable(links(docs, cells(representatives), size, percent))
+    placed = keep_possible(cells(representatives), representatives, percent)
+    groups = smallest_reachable(links(docs, placed, size, percent))
     named = (equal.join(groups, equal["first"] == groups["node"], "left")
              .select("digest", F.coalesce("component", "first").alias("component_id")))
     return (signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
