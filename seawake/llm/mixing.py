@@ -132,12 +132,17 @@ def mixed_documents(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
         F.array_sort(F.collect_list(F.struct("first", "words", "repeats"))).alias("_parts"))
     body = F.ltrim(F.col("text"), F.lit(" \t\n\x0b\x0c\r"))
     words = F.split(body, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    joined = docs.join(taken, docs["doc_id"] == taken["_id"]).withColumn("_words", words)
+    joined = docs.join(taken, docs["doc_id"] == taken["_id"])
     turns = F.sequence(F.lit(1), F.lit(max_repeats))
-    text = F.array_join(F.transform(turns, lambda turn: F.rtrim(F.array_join(F.transform(
-        F.filter("_parts", lambda p: p["repeats"] >= turn),
-        lambda p: F.array_join(F.slice("_words", (p["first"] + 1).cast("int"), p["words"].cast("int")), "")), ""),
-        F.lit(" \t\n\x0b\x0c\r"))), "\n")
+    ends = F.lit(" \t\n\x0b\x0c\r")
+
+    def assembled(all_words):
+        cut = lambda p: F.array_join(F.slice(all_words, (p["first"] + 1).cast("int"), p["words"].cast("int")), "")
+        return F.array_join(F.transform(turns, lambda turn: F.rtrim(F.array_join(F.transform(
+            F.filter("_parts", lambda p: p["repeats"] >= turn), cut), ""), ends)), "\n")
+
+    # As a lambda's argument the words are split once, not once for each part.
+    text = F.transform(F.array(words), assembled)[0]
     joined = joined.withColumn("text", F.rtrim(text, F.lit("\n")))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
