@@ -65,14 +65,15 @@ def classification_metrics(cells: DataFrame) -> DataFrame:
         F.sum(F.col("true_n") * F.col("pred_n")).alias("_tp_sum"),
         F.avg(F.when(F.col("present"), F.col("f1"))).alias("macro_f1"),
         F.sum(F.col("f1") * F.col("true_n")).alias("_wf1"))
-    n = F.col("n").cast("double")
-    lower, upper = clopper_pearson_cols(F.col("correct"), F.col("n"))
+    # Without a usable truth there is nothing to divide by, and every score is null.
+    n = F.when(F.col("n") > 0, F.col("n").cast("double"))
+    lower, upper = clopper_pearson_cols(F.col("correct"), n)
     po = F.col("correct") / n
     pe = F.col("_tp_sum") / (n * n)
     nir = F.col("max_true") / n
     return agg.select(
         F.col("n").cast("bigint"), po.alias("accuracy"), lower.alias("accuracy_lower"),
         upper.alias("accuracy_upper"), nir.alias("nir"),
-        binom_upper_tail_col(F.col("correct"), F.col("n"), nir).alias("p_value_nir"),
+        binom_upper_tail_col(F.col("correct"), n, nir).alias("p_value_nir"),
         F.when(pe < 1, (po - pe) / (1 - pe)).alias("kappa"),
         "macro_f1", (F.col("_wf1") / n).alias("weighted_f1"))

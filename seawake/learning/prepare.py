@@ -38,7 +38,7 @@ def split_stratified(df: DataFrame, label: str, p: float = 0.7, seed: int = 42,
     from pyspark.sql import Window
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    out = ranked.join(F.broadcast(offsets), label)
+    out = ranked.join(offsets, label)
     train = (F.col("_rank") - F.col("_off")) <= F.ceil(F.lit(p) * F.col("_n"))
     return (out.withColumn("split", F.when(train, F.lit("train")).otherwise(F.lit("test")))
             .drop("_h", "_rank", "_off", "_n"))

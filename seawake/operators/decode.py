@@ -1,9 +1,7 @@
 """Decoding ship-type and navigation-status codes from the code lookup.
 
-The lookup is a small, fixed vocabulary (about a hundred rows).  It is
-expanded (range rows such as '1-19' stand for each code in the range),
-size-checked, collected once and inlined as a literal map, so decoding is a
-map-only projection with no join.
+The lookup is expanded (range rows such as '1-19' stand for each code in the
+range) and joined; Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
@@ -13,8 +11,6 @@ from pyspark.sql import functions as F
 
 from seawake.functions.codes import WHITE_SPACE
 
-MAX_CODES = 100000
-
 
 def expand_lookup(lookup: DataFrame) -> DataFrame:
     """(code_set, code int, description) with range rows expanded."""
@@ -27,26 +23,13 @@ def expand_lookup(lookup: DataFrame) -> DataFrame:
             .groupBy("code_set", "code").agg(F.min("description").alias("description")))
 
 
-def _code_map(expanded: DataFrame, code_set: str, max_codes: int):
-    rows = (expanded.filter(F.col("code_set") == code_set)
-            .select("code", "description").limit(max_codes + 1).collect())
-    if len(rows) > max_codes:
-        raise ValueError(f"code set {code_set} has more than {max_codes} codes")
-    if not rows:
-        return None
-    pairs = []
-    for r in sorted(rows, key=lambda r: r.code):
-        pairs += [F.lit(int(r.code)), F.lit(r.description)]
-    return F.create_map(*pairs)
-
-
-def decode_codes(df: DataFrame, lookup: DataFrame, max_codes: int = MAX_CODES) -> DataFrame:
+def decode_codes(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``type_description`` and ``status_description`` to messages."""
     expanded = expand_lookup(lookup)
     out = df
     for col, code_set, name in (("vessel_type", "ship_type", "type_description"),
                                 ("status", "nav_status", "status_description")):
-        m = _code_map(expanded, code_set, max_codes)
-        value = F.lit(None).cast("string") if m is None else F.try_element_at(m, F.col(col))
-        out = out.withColumn(name, F.when(F.col(col).isNotNull(), value))
+        codes = expanded.filter(F.col("code_set") == code_set).select(
+            F.col("code").alias("_code"), F.col("description").alias(name))
+        out = out.join(codes, F.col(col) == F.col("_code"), "left").drop("_code")
     return out

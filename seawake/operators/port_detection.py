@@ -101,7 +101,7 @@ def cell_graph(points: DataFrame, eps: float = EPS_DEG) -> tuple[DataFrame, Data
     return nodes.select("cell"), edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) with label the least node id of the node's component.
 
     Min-label propagation over both edge directions, checkpointed each round
@@ -111,7 +111,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint()
     labels = nodes.select(F.col("cell").alias("node"), F.col("cell").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         pushed = (both.join(labels.withColumnRenamed("node", "a"), "a")
                   .select(F.col("b").alias("node"), "label"))
         new = (labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")))

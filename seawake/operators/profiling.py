@@ -169,26 +169,20 @@ def identifier_cardinality(df: DataFrame,
     return wide.select(F.inline(rows))
 
 
-def crosstab_cells(df: DataFrame, row: str = "vessel_type", col: str = "transceiver_class",
-                   max_levels: int = 10000) -> DataFrame:
+def crosstab_cells(df: DataFrame, row: str = "vessel_type", col: str = "transceiver_class") -> DataFrame:
     """Every (row, col) cell over rows with both values, empty cells 0.
 
-    The occurring levels of each side are collected (size-checked: codes and
-    classes are small vocabularies) and the count table is pivoted on the
-    column levels, then unpivoted back to long form, so empty cells appear
-    without any cross join.
+    Values are compared exactly as they are.  The levels of ``col`` are
+    gathered from the counted cells, of which there are few.
     """
-    both = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull()).select(row, col)
-    levels = [r[0] for r in both.select(col).distinct().orderBy(col).limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"more than {max_levels} levels of {col}")
-    if not levels:
-        return df.sparkSession.createDataFrame(
-            [], f"{row} {df.schema[row].dataType.simpleString()}, {col} string, count bigint")
-    wide = both.groupBy(row).pivot(col, levels).count().fillna(0, subset=levels)
-    cells = F.array(*[F.struct(F.lit(v).alias(col), F.col(f"`{v}`").cast("bigint").alias("count"))
-                      for v in levels])
-    return wide.select(row, F.inline(cells))
+    counted = (df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
+               .groupBy(F.col(row).alias("_row"), F.col(col).alias("_col")).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_levels", F.collect_set("_col").over(Window.partitionBy())))
+    rows = counted.groupBy("_row").agg(F.first("_levels").alias("_levels"),
+                                       F.map_from_entries(F.collect_list(F.struct("_col", "_n"))).alias("_counts"))
+    return (rows.select(F.col("_row").alias(row), "_counts", F.explode("_levels").alias(col))
+            .select(row, col, F.coalesce(F.try_element_at("_counts", F.col(col)), F.lit(0)).cast("bigint").alias("count")))
+
 
 
 def modal_value(df: DataFrame, keys: list[str], col: str, order: str = "id") -> DataFrame:

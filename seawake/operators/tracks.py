@@ -149,13 +149,15 @@ def carry_last(df: DataFrame, cols: list[str], source: Column, key: str = "mmsi"
     incremental frame; across chunks the halo brings the latest source row
     before the chunk.
     """
-    d = df.withColumn("_src", source)
-    src_rows = d.filter(F.col("_src"))
-    halo = (_edge_halo(src_rows.withColumn("_chunk", chunk_of(ts, chunk_s)),
-                       list(dict.fromkeys([*order, *cols])), key, list(order), 1, True)
-            .withColumn("_src", F.lit(True)))
-    u = (d.withColumn("_chunk", chunk_of(ts, chunk_s)).withColumn("_halo", F.lit(False))
-         .unionByName(halo, allowMissingColumns=True))
+    d = df.withColumn("_src", source).withColumn("_chunk", chunk_of(ts, chunk_s))
+    carried = list(dict.fromkeys([*order, *cols]))
+    # One row per chunk, with or without a source row, so the latest one reaches every later chunk.
+    newest = d.groupBy(key, "_chunk").agg(F.max_by(F.struct(*carried), F.when(F.col("_src"), F.struct(*order))).alias("_row"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    halo = (newest.withColumn("_row", F.last("_row", ignorenulls=True).over(earlier)).filter("_row is not null")
+            .select(key, "_chunk", *[F.col(f"_row.{c}").alias(c) for c in carried])
+            .withColumn("_src", F.lit(True)).withColumn("_halo", F.lit(True)))
+    u = d.withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
     w = track_window(key, order).rowsBetween(Window.unboundedPreceding, -1)
     # A struct keeps a source row's null fields from falling back to older rows.
     last = F.last(F.when(F.col("_src"), F.struct(*[F.col(c) for c in cols])),

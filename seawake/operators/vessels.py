@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seawake.operators.profiling import modal_value
+from seawake.sources.store import materialize
 
 
 def _modes(df: DataFrame, cols: list[str], key: str = "mmsi") -> DataFrame:
@@ -103,21 +104,18 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "rank") -> Da
     """Row number 1..n over the whole table in ``order_cols`` order, at scale.
 
     A window without partitioning would move the table into one task.
-    Instead the table is range-partitioned by the sort key, each partition
-    counts its rows, the (few) counts become offsets by a window over the
-    partition ids, and every row gets offset + its position in its
-    partition.  ``order_cols`` must break all ties.
+    Instead the sorted table is written once with each row's partition and
+    place in it; the partitions' counts, read from the same files, become
+    offsets.  ``order_cols`` must break all ties.
     """
-    ordered = df.orderBy(*order_cols)
-    pid = F.spark_partition_id()
-    local = ordered.withColumn("_pid", pid).withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
-    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_cnt").over(
-            Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_pos")).cast("int"))
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    written = materialize(df.sparkSession, df.orderBy(*order_cols).select(
+        "*", F.spark_partition_id().alias("_pid"), place.alias("_pos")), "numbered-rows")
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (written.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+               .select("_pid", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off")))
+    return (written.join(offsets, "_pid")
+            .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int"))
             .drop("_pid", "_pos", "_off"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seawake.functions.geo import EQUATORIAL_RADIUS_M
 from seawake.operators.port_tagging import nearest_port, port_call_counts, top_ports
 from seawake.plans.common import CLEANED_CTE, cleaned_messages, haversine_sql, ports_table
+from seawake.sources.store import materialize
 
 
 def tagged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def nearest_port_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ports_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The busiest listed ports by cleaned reports within 15 km."""
-    return top_ports(tagged_reports(spark, data_dir).select("port_name"), n)
+    return materialize(spark, top_ports(tagged_reports(spark, data_dir).select("port_name"), n), "top-ports")
 
 
 def port_call_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
             .option("header", "true")
             .option("timestampFormat", ts_format)
             .option("nullValue", "")
+            .option("multiLine", "true")
             .option("mode", "FAILFAST")
             .csv(path))
 

@@ -66,10 +66,9 @@ def start_port_tagging(raw_stream: DataFrame, ports: DataFrame, out_path: str,
 
 def read_stream_table(spark: SparkSession, folder: str, schema, file_glob: str = "*",
                       max_files: int = 1) -> DataFrame:
-    """A file stream over the Parquet files in ``folder`` matching ``file_glob``.
+    """A file stream over the Parquet files matching ``file_glob`` in ``folder``, or in folders of that name.
 
-    New files arriving in the folder become new micro-batches of at most
-    ``max_files`` files each.
+    New files become new micro-batches of at most ``max_files`` files each.
     """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+            .parquet(f"{folder}/{file_glob}"))

@@ -4,9 +4,9 @@ from tests.helpers import messages_df, msg
 
 
 def test_nearest_port_distance(spark):
-    ports = spark.createDataFrame([(1, "Alpha", 29.7499, -95.3584), (2, "Beta", 27.8128, -97.4072)],
+    ports = spark.createDataFrame([(1, "Alpha", 25.0, -88.0), (2, "Beta", 22.0, -91.0)],
                                   "port_no int, port_name string, lat double, lon double")
-    df = messages_df(spark, [msg(1, lat=29.8499, lon=-95.3584), msg(2, secs=1, lat=25.0, lon=-80.0)])
+    df = messages_df(spark, [msg(1, lat=25.1, lon=-88.0), msg(2, secs=1, lat=28.0, lon=-80.0)])
     out = {r.id: r for r in nearest_port(df, ports).collect()}
     assert out[1].port_name == "Alpha" and abs(out[1].dist_km - 11.132) < 0.001
     assert out[2].port_name is None and out[2].dist_km > 15

@@ -65,3 +65,13 @@ def test_segments_keep_1800_drop_1801(spark):
     rows = [msg(1, secs=0), msg(2, secs=1800), msg(3, secs=3601)]
     seg = tr.moving_segments(messages_df(spark, rows)).collect()
     assert len(seg) == 1 and seg[0].dt_min == 30.0
+
+
+def test_sequence_windows_reach_over_days_without_complete_reports(spark):
+    # Ten complete reports, then days on which the heading is always missing.
+    from seawake.operators.trajectory import sequence_windows
+    rows = [msg(i, secs=60 * i) for i in range(10)]
+    for day in (2, 3, 5):
+        rows += [msg(100 * day + i, secs=86400 * day + 300 * i, heading=None) for i in range(5)]
+    got = sequence_windows(messages_df(spark, rows)).collect()
+    assert {r.ts.day for r in got} == {3, 4, 6} and all(len(r.features) == 10 for r in got)
