@@ -69,6 +69,7 @@ def read_stream_table(spark: SparkSession, folder: str, schema, file_glob: str =
     """A file stream over the Parquet files matching ``file_glob`` in ``folder``, or in folders of that name.
 
     New files become new micro-batches of at most ``max_files`` files each.
+    The braces make the path a pattern, which may name a file as well as a folder.
     """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(f"{folder}/{file_glob}"))
+            .parquet(f"{folder}/{{{file_glob}}}"))
