@@ -17,7 +17,7 @@ import numpy as np
 CLASSES = 64
 CLASS_WORDS = 64
 HIDDEN = 16
-WINDOW = 16
+WINDOW = 64
 LANES = 1024
 
 
@@ -34,9 +34,9 @@ def initial(counts: np.ndarray, outside: float) -> dict[str, np.ndarray]:
         "inputs": rng.normal(0, 0.3, (CLASSES + 2, 3 * HIDDEN)),
         "carry": rng.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
         "classes": np.zeros((HIDDEN, CLASSES + 1)),
-        "class_bias": np.log(np.append(words.sum(axis=1), outside) + 1e-3),
+        "class_bias": np.log((np.append(words.sum(axis=1), outside) + 1e-3) / (words.sum() + outside + 1)),
         "words": np.zeros((CLASSES, HIDDEN, CLASS_WORDS)),
-        "word_bias": np.log(words + 1e-3),
+        "word_bias": np.log((words + 1e-3) / (words.sum(axis=1, keepdims=True) + 1)),
     }
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
@@ -59,38 +59,46 @@ def lanes(lengths: np.ndarray, width: int = LANES) -> tuple[np.ndarray, np.ndarr
     return place[lane], first, total[order]
 
 
-def _softmax(logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the targets, and the probabilities less the targets."""
-    logits = np.exp(logits - logits.max(axis=1, keepdims=True))
-    logits /= logits.sum(axis=1, keepdims=True)
+def _softmax(logits: np.ndarray, target: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the targets and, to learn, the probabilities less the targets.
+
+    Biases start as log-probabilities, so logits stay far below the limit of their type.
+    """
     rows = np.arange(len(target))
-    log_p = np.log(np.maximum(logits[rows, target], 1e-30))
-    logits[rows, target] -= 1
-    return log_p, logits
+    chosen = logits[rows, target]
+    np.minimum(logits, 80, out=logits)
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], np.float32)
+    if learn:
+        logits *= (1 / total)[:, None]
+        logits[rows, target] -= 1
+    return chosen - np.log(total), logits
 
 
 def predict(w: dict, states: np.ndarray, words: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, dict]:
     """Natural log-probability of each word after its state; gradients for the states and weights."""
+    # Sorted by class, the words of a class are one slice.
+    order = np.argsort(words, kind="stable")
+    states, words = states[order], words[order]
     kind = np.minimum(words // CLASS_WORDS, CLASSES)
-    log_p, wrong = _softmax(states @ w["classes"] + w["class_bias"], kind)
+    log_p, wrong = _softmax(states @ w["classes"] + w["class_bias"], kind, learn)
     grads: dict[str, np.ndarray] = {}
     back = None
     if learn:
         back = wrong @ w["classes"].T
         grads = {"classes": states.T @ wrong, "class_bias": wrong.sum(axis=0),
                  "words": np.zeros_like(w["words"]), "word_bias": np.zeros_like(w["word_bias"])}
-    order = np.argsort(kind, kind="stable")
-    cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        at = order[cuts[c]:cuts[c + 1]]
-        if len(at):
-            own = states[at]
-            inside, wrong = _softmax(own @ w["words"][c] + w["word_bias"][c], words[at] - c * CLASS_WORDS)
-            log_p[at] += inside
-            if learn:
-                back[at] += wrong @ w["words"][c].T
-                grads["words"][c], grads["word_bias"][c] = own.T @ wrong, wrong.sum(axis=0)
-    return log_p, back, grads
+    cuts = np.searchsorted(kind, np.arange(CLASSES + 1))
+    for c in np.flatnonzero(np.diff(cuts)):
+        at = slice(cuts[c], cuts[c + 1])
+        inside, wrong = _softmax(states[at] @ w["words"][c] + w["word_bias"][c], words[at] - c * CLASS_WORDS, learn)
+        log_p[at] += inside
+        if learn:
+            back[at] += wrong @ w["words"][c].T
+            grads["words"][c], grads["word_bias"][c] = states[at].T @ wrong, wrong.sum(axis=0)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return log_p[place], back[place] if learn else None, grads
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -124,9 +132,11 @@ def run(w: dict, words: np.ndarray, lengths: np.ndarray, rate: float = 0.0) -> n
     for step, (_, positions, inputs, fresh) in enumerate(windows(words, lengths), 1):
         h = state[:positions.shape[1]]
         read = w["inputs"][inputs]
+        begins = fresh.any(axis=1)
         states, kept = np.empty((*positions.shape, HIDDEN), np.float32), []
         for t in range(len(positions)):
-            h = np.where(fresh[t][:, None], 0, h)
+            if begins[t]:
+                h = np.where(fresh[t][:, None], np.float32(0), h)
             carried = h @ w["carry"]
             gates = _sigmoid(read[t, :, :2 * HIDDEN] + carried[:, :2 * HIDDEN])
             reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
@@ -160,7 +170,8 @@ def _backward(w: dict, errors: np.ndarray, inputs: np.ndarray, fresh: np.ndarray
         read[t] = np.concatenate([d_reset, d_keep, d_new], axis=1)
         d_carried = np.concatenate([d_reset, d_keep, d_new * reset], axis=1)
         carry += before.T @ d_carried
-        later = np.where(fresh[t][:, None], 0, error * keep + d_carried @ w["carry"].T)
+        later = error * keep + d_carried @ w["carry"].T
+        later[fresh[t]] = 0
     flat = inputs.ravel()
     one = np.zeros((len(flat), CLASSES + 2), np.float32)
     one[np.arange(len(flat)), flat] = 1
