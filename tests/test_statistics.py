@@ -55,3 +55,10 @@ def test_ols_recovers_plane(spark):
     r = fit_speed_linear(df).first()
     assert abs(r.b0 - 2.0) < 1e-8 and abs(r.b1 - 0.5) < 1e-10 and abs(r.b2 - 3.0) < 1e-9
     assert r.rmse < 1e-8 and r.n_train + r.n_test == 59
+
+
+def test_continuity_correction_stops_at_the_difference(spark):
+    from seawake.operators.statistics import chi_square
+    rows = [(60, "A")] * 2 + [(60, "B")] * 2 + [(70, "A")] * 3 + [(70, "B")] * 2
+    row = chi_square(spark.createDataFrame(rows, "vessel_type int, transceiver_class string")).first()
+    assert row.statistic == 0 and row.df == 1 and row.p_value == 1
