@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seawake.operators.cleaning import clean_messages, normalize_messages
+from seawake.sources.store import materialize
 from seawake.sources.tables import read_table
 
 
@@ -25,6 +26,16 @@ def cleaned_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_messages(typed_messages(spark, data_dir))
 
 
+def stored_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The keys and given columns of the cleaned table, written once.
+
+    Jobs that use the reports more than once start from this table, so that the
+    feed is read and cleaned a single time.
+    """
+    kept = dict.fromkeys(["mmsi", "ts", "id", *columns])
+    return materialize(spark, cleaned_messages(spark, data_dir).select(*kept), "cleaned_columns")
+
+
 def ports_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ports")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seawake.operators import profiling, vessels
 from seawake.operators.cleaning import cleaning_report, speed_band, with_dimensions
 from seawake.operators.decode import decode_codes
-from seawake.plans.common import CLEANED_CTE, TYPED_MESSAGES_SQL, cleaned_messages, typed_messages
+from seawake.plans.common import CLEANED_CTE, TYPED_MESSAGES_SQL, cleaned_messages, stored_messages, typed_messages
 from seawake.schema import MESSAGES
 from seawake.session import work_dir
 from seawake.sources.store import materialize, read_csv, write_csv
@@ -107,12 +107,14 @@ def type_class_crosstab_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vessel_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vessels.vessel_profile(cleaned_messages(spark, data_dir))
+    return vessels.vessel_profile(stored_messages(
+        spark, data_dir, "vessel_type", "transceiver_class", "length", "width", "draft", "sog"))
 
 
 def vessel_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-vessel summary table and return it."""
-    return materialize(spark, vessels.vessel_summary(cleaned_messages(spark, data_dir)),
+    return materialize(spark, vessels.vessel_summary(stored_messages(
+        spark, data_dir, "vessel_type", "transceiver_class", "length", "width", "draft", "sog", "cog")),
                        "vessel_summary")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seawake.functions.geo import MEAN_RADIUS_M
 from seawake.operators import exports, temporal_joins as tj
 from seawake.operators.vessels import recent_messages
-from seawake.plans.common import CLEANED_CTE, cleaned_messages, haversine_sql, typed_messages
+from seawake.plans.common import CLEANED_CTE, cleaned_messages, haversine_sql, stored_messages, typed_messages
 from seawake.session import work_dir
 from seawake.sources.store import write_text_lines
 from seawake.sources.tables import read_table
@@ -18,11 +18,11 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_error_asof_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tj.forecast_error_asof(_forecasts(spark, data_dir), cleaned_messages(spark, data_dir))
+    return tj.forecast_error_asof(_forecasts(spark, data_dir), stored_messages(spark, data_dir, "lat", "lon"))
 
 
 def forecast_error_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tj.forecast_error_window(_forecasts(spark, data_dir), cleaned_messages(spark, data_dir))
+    return tj.forecast_error_window(_forecasts(spark, data_dir), stored_messages(spark, data_dir, "lat", "lon"))
 
 
 def forecast_origins_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def forecast_origins_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_accuracy_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = tj.forecast_error_asof(_forecasts(spark, data_dir), cleaned_messages(spark, data_dir))
+    pairs = tj.forecast_error_asof(_forecasts(spark, data_dir), stored_messages(spark, data_dir, "lat", "lon"))
     return tj.accuracy_report(pairs)
 
 

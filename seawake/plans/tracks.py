@@ -6,60 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seawake.functions.geo import EQUATORIAL_RADIUS_M
 from seawake.operators import trajectory as tr
-from seawake.plans.common import CLEANED_CTE, cleaned_messages, haversine_sql
+from seawake.plans.common import CLEANED_CTE, haversine_sql, stored_messages
 from seawake.sources.store import materialize
 
 
 def time_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.time_deltas(cleaned_messages(spark, data_dir))
+    return tr.time_deltas(stored_messages(spark, data_dir))
 
 
 def kinematics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.kinematics(cleaned_messages(spark, data_dir))
+    return tr.kinematics(stored_messages(spark, data_dir, "lat", "lon"))
 
 
 def moving_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.moving_segments(cleaned_messages(spark, data_dir))
+    return tr.moving_segments(stored_messages(spark, data_dir, "lat", "lon", "sog"))
 
 
 def speed_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.speed_check(tr.moving_segments(cleaned_messages(spark, data_dir)))
+    return tr.speed_check(tr.moving_segments(stored_messages(spark, data_dir, "lat", "lon", "sog")))
 
 
 def gap_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.fill_gaps(cleaned_messages(spark, data_dir))
+    return tr.fill_gaps(stored_messages(spark, data_dir, *tr.LAG_COLS))
 
 
 def horizon_interpolation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.interpolate_horizons(cleaned_messages(spark, data_dir))
+    return tr.interpolate_horizons(stored_messages(spark, data_dir, "lat", "lon"))
 
 
 def label_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.label_coverage(tr.interpolate_horizons(cleaned_messages(spark, data_dir)))
+    return tr.label_coverage(tr.interpolate_horizons(stored_messages(spark, data_dir, "lat", "lon")))
 
 
 def horizon_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled table and return it."""
-    return materialize(spark, tr.horizon_labels(cleaned_messages(spark, data_dir)),
+    return materialize(spark, tr.horizon_labels(stored_messages(spark, data_dir, *tr.LAG_COLS)),
                        "horizon_labels")
 
 
 def lag_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lagged = tr.with_lags(cleaned_messages(spark, data_dir).select("mmsi", "ts", "id", *tr.LAG_COLS))
+    lagged = tr.with_lags(stored_messages(spark, data_dir, *tr.LAG_COLS))
     return lagged.select("mmsi", "ts", "id",
                          *[f"{c}_{i}" for i in (1, 2) for c in tr.LAG_COLS])
 
 
 def offset_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.label_by_offset(cleaned_messages(spark, data_dir))
+    return tr.label_by_offset(stored_messages(spark, data_dir, *tr.LAG_COLS))
 
 
 def sequence_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.sequence_windows(cleaned_messages(spark, data_dir))
+    return tr.sequence_windows(stored_messages(spark, data_dir, *tr.LAG_COLS))
 
 
 def vessel_track_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.vessel_track(cleaned_messages(spark, data_dir))
+    return tr.vessel_track(stored_messages(spark, data_dir, *tr.LAG_COLS))
 
 
 # ---------------------------------------------------------------- reference SQL
