@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seawake.operators.order_statistics import exact_quantiles
 from seawake.operators.trajectory import kinematics
 from seawake.operators.vessels import global_row_number
 
@@ -90,14 +91,11 @@ def class_weights(df: DataFrame, label: str = "vessel_type") -> DataFrame:
 
 
 def impute_stats(df: DataFrame, features=tuple(CLASSIFIER_FEATURES)) -> DataFrame:
-    """Median (of non-null values) and null count per feature, in one aggregate."""
-    aggs = []
-    for c in features:
-        aggs += [F.median(c).alias(f"{c}__m"), F.count_if(F.col(c).isNull()).alias(f"{c}__x")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"{c}__m").cast("double").alias("median"),
-                              F.col(f"{c}__x").cast("bigint").alias("missing")) for c in features])
-    return wide.select(F.inline(rows))
+    """Exact median (of non-null values) and null count per feature; ``df`` should be a stored table."""
+    medians = exact_quantiles(df, features, [0.5])
+    missing = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
+    return df.sparkSession.createDataFrame([(c, medians[c][0], missing[c]) for c in features],
+                                           "feature string, median double, missing bigint")
 
 
 def impute(df: DataFrame, stats: DataFrame, features=tuple(CLASSIFIER_FEATURES)) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seawake.functions.codes import mega_type
+from seawake.operators.order_statistics import exact_quantiles
 from seawake.schema import NUMERIC_PROFILE_COLUMNS
 
 
@@ -20,22 +21,24 @@ def profile_columns(df: DataFrame, cols=tuple(NUMERIC_PROFILE_COLUMNS), exact: b
 
     One aggregate computes every column's statistics in a single pass.
     Exact quartiles interpolate linearly between order statistics (position
-    1 + p(n - 1)); their buffers hold a column's distinct values, which suits
-    rounded measurements.  With ``exact=False`` quartiles come from
+    1 + p(n - 1)) and take a few more passes over ``df``, which should then be
+    a stored table.  With ``exact=False`` quartiles come from
     ``percentile_approx`` whose rank error is at most n / ``accuracy``.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    shares = (0.25, 0.5, 0.75)
+    probs = F.array(*[F.lit(p) for p in shares])
+    quartiles = exact_quantiles(df, cols, shares) if exact else {}
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = (F.percentile(x, probs) if exact
+        q = (F.array(*[F.lit(v).cast("double") for v in quartiles[c]]) if exact
              else F.percentile_approx(x, probs, accuracy))
         aggs += [F.count(x).alias(f"{c}__n"),
                  F.count_if(x.isNull()).alias(f"{c}__missing"),
                  F.avg(x).alias(f"{c}__mean"),
                  F.stddev_samp(x).alias(f"{c}__sd"),
                  F.min(x).alias(f"{c}__min"),
-                 q.alias(f"{c}__q"),
+                 (F.first(q) if exact else q).alias(f"{c}__q"),
                  F.max(x).alias(f"{c}__max")]
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(

@@ -9,7 +9,7 @@ from seawake.operators import profiling, vessels
 from seawake.operators.cleaning import cleaning_report, speed_band, with_dimensions
 from seawake.operators.decode import decode_codes
 from seawake.plans.common import CLEANED_CTE, TYPED_MESSAGES_SQL, cleaned_messages, stored_messages, typed_messages
-from seawake.schema import MESSAGES
+from seawake.schema import MESSAGES, NUMERIC_PROFILE_COLUMNS
 from seawake.session import work_dir
 from seawake.sources.store import materialize, read_csv, write_csv
 from seawake.sources.tables import read_table
@@ -135,7 +135,7 @@ def vessel_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.profile_columns(cleaned_messages(spark, data_dir), exact=True)
+    return profiling.profile_columns(stored_messages(spark, data_dir, *NUMERIC_PROFILE_COLUMNS), exact=True)
 
 
 def profile_columns_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from seawake.learning import metrics, prepare, regress
 from seawake.operators import trajectory as tr
-from seawake.plans.common import CLEANED_CTE, TYPED_MESSAGES_SQL, cleaned_messages, typed_messages
+from seawake.plans.common import CLEANED_CTE, TYPED_MESSAGES_SQL, cleaned_messages, stored_messages, typed_messages
+from seawake.sources.store import materialize
 from seawake.sources.tables import read_table
 
 CLUSTER_FEATURES = ["lat", "lon", "sog", "cog", "length", "width", "draft", "heading", "vessel_type"]
 
 
+def _classifier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the type classifier, written once."""
+    reports = stored_messages(spark, data_dir, *tr.LAG_COLS, "length", "width", "draft", "vessel_type")
+    return materialize(spark, prepare.classifier_rows(reports), "classifier_rows")
+
+
 def split_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.split_rows(cleaned_messages(spark, data_dir).select("mmsi", "ts", "id"))
 
@@ -38,17 +45,17 @@ def class_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.impute_stats(prepare.classifier_rows(cleaned_messages(spark, data_dir)))
+    return prepare.impute_stats(_classifier_rows(spark, data_dir))
 
 
 def standardize_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prepare.classifier_rows(cleaned_messages(spark, data_dir)).cache()
+    rows = _classifier_rows(spark, data_dir)
     imputed = prepare.impute(rows, prepare.impute_stats(rows))
     return prepare.scale_stats(imputed)
 
 
 def poly_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prepare.classifier_rows(cleaned_messages(spark, data_dir)).cache()
+    rows = _classifier_rows(spark, data_dir)
     imputed = prepare.impute(rows, prepare.impute_stats(rows))
     return imputed.select("mmsi", "ts", prepare.poly_terms(imputed).alias("terms"))
 
