@@ -48,7 +48,7 @@ class _Search:
         elif up_to <= self.rank:
             if up_to > self.below:
                 self.low, self.below = guess, up_to
-        elif less < self.above or self.high is None:
+        elif less < self.above:
             self.high, self.above = guess, less
 
 

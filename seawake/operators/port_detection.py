@@ -28,7 +28,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seawake.operators.tracks import add_neighbors
+from seawake.operators.tracks import add_neighbors, add_running_sum
 from seawake.session import checkpoint_dir
 
 EPS_DEG = 0.045
@@ -169,6 +169,27 @@ def port_flows(ports: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("moves")))
 
 
+def port_stays(cleaned: DataFrame, ports: DataFrame, moored_status: int = MOORED_STATUS,
+               moving_sog: float = 1.0) -> DataFrame:
+    """Each vessel's stays in detected ports, from its consecutive moored reports.
+
+    ``ports`` is the output of ``detect_ports`` over ``cleaned``.  A stay ends when the
+    next moored report lies in another port, or when the vessel moved faster than
+    ``moving_sog`` in between; silence does not end it.
+    """
+    moved = (F.col("status") != moored_status) & (F.col("sog") > moving_sog)
+    trips = add_running_sum(cleaned.select("mmsi", "ts", "id", "sog", "status"), F.coalesce(moved.cast("int"), F.lit(0)), "trips")
+    moored = (trips.filter(F.col("status") == moored_status).select("mmsi", "ts", "id", "trips")
+              .join(ports.select("id", "port_id"), "id"))
+    near = add_neighbors(moored, ["port_id", "trips"], back=1)
+    same = (F.col("port_id") == F.col("port_id_prev1")) & (F.col("trips") == F.col("trips_prev1"))
+    stays = add_running_sum(near, F.when(same, 0).otherwise(1), "stay")
+    minutes = (F.unix_micros("departure") - F.unix_micros("arrival")) / F.lit(60e6)
+    return (stays.groupBy("mmsi", "stay", "port_id")
+            .agg(F.min("ts").alias("arrival"), F.max("ts").alias("departure"), F.count(F.lit(1)).alias("reports"))
+            .select("mmsi", "port_id", "arrival", "departure", minutes.alias("moored_min"), "reports"))
+
+
 def dominant_flows(flows: DataFrame, summary: DataFrame, weight_div: float = 5.0,
                    weight_cap: float = 10.0) -> DataFrame:
     """Each port's strongest outgoing flow (ties to the lowest destination), with centroids."""

@@ -139,6 +139,21 @@ def add_sequence_numbers(df: DataFrame, name: str = "seq", key: str = "mmsi",
             .drop("_chunk", "_rn", "_off"))
 
 
+def add_running_sum(df: DataFrame, value: Column, name: str, key: str = "mmsi", order=("ts", "id"),
+                    chunk_s: int = DEFAULT_CHUNK_S, ts: str = "ts") -> DataFrame:
+    """The sum of ``value`` over the key's rows up to and including this one.
+
+    Sums within (key, chunk) are raised by those of earlier chunks, a small table.
+    """
+    d = df.withColumn("_chunk", chunk_of(ts, chunk_s)).withColumn("_v", value.cast("long"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (d.groupBy(key, "_chunk").agg(F.sum("_v").alias("_sum"))
+             .withColumn("_base", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum"))
+    so_far = track_window(key, order).rowsBetween(Window.unboundedPreceding, 0)
+    return (d.withColumn("_here", F.sum("_v").over(so_far)).join(bases, [key, "_chunk"])
+            .withColumn(name, F.col("_base") + F.col("_here")).drop("_chunk", "_v", "_here", "_base"))
+
+
 def carry_last(df: DataFrame, cols: list[str], source: Column, key: str = "mmsi",
                order=("ts", "id"), chunk_s: int = DEFAULT_CHUNK_S, ts: str = "ts",
                prefix: str = "last_") -> DataFrame:

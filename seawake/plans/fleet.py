@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seawake.operators import profiling, vessels
 from seawake.operators.cleaning import cleaning_report, speed_band, with_dimensions
 from seawake.operators.decode import decode_codes
+from seawake.operators.registry import registry_audit
 from seawake.plans.common import CLEANED_CTE, TYPED_MESSAGES_SQL, cleaned_messages, stored_messages, typed_messages
 from seawake.schema import MESSAGES, NUMERIC_PROFILE_COLUMNS
 from seawake.session import work_dir
@@ -130,6 +131,10 @@ def list_vessels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vessels.list_vessels(read_table(spark, data_dir, "vessel_registry"))
 
 
+def registry_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry_audit(read_table(spark, data_dir, "vessel_registry"), cleaned_messages(spark, data_dir))
+
+
 def vessel_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.vessel_card(cleaned_messages(spark, data_dir))
 

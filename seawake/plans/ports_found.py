@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seawake.operators import port_detection as pdet
-from seawake.plans.common import cleaned_messages
+from seawake.plans.common import cleaned_messages, stored_messages
 from seawake.sources.store import materialize
 
 
@@ -30,3 +30,8 @@ def port_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ports = _ports(spark, data_dir)
     return pdet.dominant_flows(pdet.port_flows(ports), pdet.port_summary(ports))
+
+
+def port_dwell_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = stored_messages(spark, data_dir, "lat", "lon", "sog", "status")
+    return pdet.port_stays(reports, materialize(spark, pdet.detect_ports(reports), "detected_ports"))
