@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from seawake.operators.tracks import add_neighbors, add_running_sum
 from seawake.session import checkpoint_dir
+from seawake.sources.store import materialize
 
 EPS_DEG = 0.045
 MOORED_STATUS = 5
@@ -181,7 +182,9 @@ def port_stays(cleaned: DataFrame, ports: DataFrame, moored_status: int = MOORED
     trips = add_running_sum(cleaned.select("mmsi", "ts", "id", "sog", "status"), F.coalesce(moved.cast("int"), F.lit(0)), "trips")
     moored = (trips.filter(F.col("status") == moored_status).select("mmsi", "ts", "id", "trips")
               .join(ports.select("id", "port_id"), "id"))
-    near = add_neighbors(moored, ["port_id", "trips"], back=1)
+    # Both tables are used several times below, so each is written once.
+    spark = cleaned.sparkSession
+    near = materialize(spark, add_neighbors(materialize(spark, moored, "moored"), ["port_id", "trips"], back=1), "moored_pairs")
     same = (F.col("port_id") == F.col("port_id_prev1")) & (F.col("trips") == F.col("trips_prev1"))
     stays = add_running_sum(near, F.when(same, 0).otherwise(1), "stay")
     minutes = (F.unix_micros("departure") - F.unix_micros("arrival")) / F.lit(60e6)
