@@ -36,10 +36,15 @@ def lower_bound(query: np.ndarray, own: int, ids: np.ndarray, seeds: np.ndarray,
 
 def by_coordinates(query: np.ndarray, units: np.ndarray, cosine: float) -> np.ndarray:
     """Which unit vectors can reach ``cosine`` with the unit ``query``, by its largest coordinates."""
+    cosine -= 1e-12  # for products rounded down to the bound
     able = np.ones(len(units), bool)
     for f in np.argsort(-np.abs(query))[:FOCUS_COORDINATES]:
+        middle = query[f] * cosine
         reach = np.sqrt(max(0.0, (1 - cosine ** 2) * (1 - query[f] ** 2)))
-        able &= np.abs(units[:, f] - query[f] * cosine) <= reach + 1e-9
+        # Near an axis, the vectors within reach surround the axis itself.
+        low = -1.0 if query[f] <= -cosine else middle - reach
+        high = 1.0 if query[f] >= cosine else middle + reach
+        able &= (units[:, f] >= low - 1e-9) & (units[:, f] <= high + 1e-9)
     return able
 
 
