@@ -115,7 +115,7 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "rank") -> Da
     offsets = (written.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
                .select("_pid", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_off")))
     return (written.join(offsets, "_pid")
-            .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int"))
+            .withColumn(name, F.col("_off") + F.col("_pos") + 1)
             .drop("_pid", "_pos", "_off"))
 
 
@@ -129,7 +129,7 @@ def list_vessels(registry: DataFrame, per_page: int = 10, page: int | None = Non
              F.col("mmsi").asc()]
     ranked = global_row_number(registry, order, "rank").withColumn(
         "page", (F.floor((F.col("rank") - 1) / per_page) + 1).cast("int"))
-    out = ranked.select("rank", "page", "mmsi", "vessel_name", "imo", "call_sign", "length",
+    out = ranked.select(F.col("rank").cast("int").alias("rank"), "page", "mmsi", "vessel_name", "imo", "call_sign", "length",
                         "width", "transceiver_class")
     if page is not None:
         last = out.agg(F.max("page")).first()[0] or 1
