@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seawake.llm import (document_likelihood, graph_search, mixing, ngram_join, packing,
+from seawake.llm import (document_likelihood, graph_search, minhash_groups, mixing, ngram_join, packing,
                          personal_data, product_search, repeated_passages, secret_scan, toxicity)
 from seawake.sources.tables import read_table
 
@@ -41,6 +41,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.link_groups(read_table(spark, data_dir, "documents"))
 
 
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree by 85 percent, and which document of each stays."""
+    return minhash_groups.duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document; a document is a repository and its source the owner."""
     spans = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
