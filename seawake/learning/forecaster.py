@@ -1,34 +1,68 @@
-"""Forecasting vessel positions with one forest per horizon and coordinate."""
+"""Forecasting vessel positions with one forest per horizon and direction.
+
+The forests learn how far a vessel gets along its course and to the side of it,
+not where it ends up, so that they carry over to waters and vessels they have
+not seen.  Distances are in degrees of latitude.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seawake.functions.geo import MEAN_RADIUS_M, haversine_km
+from seawake.learning.clusters import in_fixed_order
 from seawake.operators.trajectory import HORIZONS_MIN
 
 FORECAST_FEATURES = ["sog", "cog", "heading", "lat", "lon"]
 
 
-def fit_forecaster(train: DataFrame, horizons=HORIZONS_MIN, trees: int = 20, depth: int = 15,
+def _moves(horizons) -> dict[str, str]:
+    """SQL for the way of each labelled row: ``ahead_{h}`` along its course and ``aside_{h}`` to the right of it."""
+    out = {}
+    for h in horizons:
+        north, east = f"(lat_{h} - lat)", f"(lon_{h} - lon) * cos(radians(lat))"
+        out[f"ahead_{h}"] = f"{north} * cos(radians(cog)) + {east} * sin(radians(cog))"
+        out[f"aside_{h}"] = f"{east} * cos(radians(cog)) - {north} * sin(radians(cog))"
+    return out
+
+
+def _positions(horizons) -> SQLTransformer:
+    """A stage that turns predicted ways into ``pred_lat_{h}`` and ``pred_lon_{h}``."""
+    places = []
+    for h in horizons:
+        ahead, aside = f"pred_ahead_{h}", f"pred_aside_{h}"
+        places += [f"lat + {ahead} * cos(radians(cog)) - {aside} * sin(radians(cog)) AS pred_lat_{h}",
+                   f"lon + ({ahead} * sin(radians(cog)) + {aside} * cos(radians(cog))) / cos(radians(lat)) AS pred_lon_{h}"]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(places)} FROM __THIS__")
+
+
+def fit_forecaster(train: DataFrame, horizons=HORIZONS_MIN, trees: int = 20, depth: int = 8, leaf: int = 10,
                    seed: int = 42) -> PipelineModel:
-    """Forests that predict ``lat_{h}`` and ``lon_{h}``, as one pipeline.
+    """Forests for the ways to ``lat_{h}`` and ``lon_{h}``, as one pipeline.
 
     ``train`` holds complete rows.  Predictions go to ``pred_lat_{h}`` and ``pred_lon_{h}``.
     """
     assemble = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
-    rows = assemble.transform(train).cache()
+    moves = _moves(horizons)
+    rows = in_fixed_order(assemble.transform(train).select(
+        "id", "features", *[F.expr(way).alias(name) for name, way in moves.items()])).cache()
+
+    def fit(name: str) -> RandomForestRegressionModel:
+        return RandomForestRegressor(labelCol=name, predictionCol=f"pred_{name}", numTrees=trees, maxDepth=depth,
+                                     minInstancesPerNode=leaf, featureSubsetStrategy="all", seed=seed).fit(rows)
+
     try:
-        forests = [RandomForestRegressor(featuresCol="features", labelCol=f"{axis}_{h}", predictionCol=f"pred_{axis}_{h}",
-                                         numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
-                   for h in horizons for axis in ("lat", "lon")]
+        with ThreadPoolExecutor(len(moves)) as pool:
+            forests = list(pool.map(fit, moves))
     finally:
         rows.unpersist()
-    return PipelineModel([assemble, *forests])
+    return PipelineModel([assemble, *forests, _positions(horizons)])
 
 
 def forecast_errors(model: PipelineModel, rows: DataFrame, horizons=HORIZONS_MIN) -> DataFrame:
