@@ -40,7 +40,7 @@ def _luhn(digits: str) -> bool:
 
 def _valid(kind: int, match: str) -> bool:
     digits = re.sub("[^0-9]", "", match)
-    return (kind == 0 or kind == 1 and all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in match.split("."))
+    return (kind == 0 or kind == 1 and all(len(p) < 4 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in match.split(".")))
             or kind == 2 and 13 <= len(digits) <= 19 and _luhn(digits) or kind == 3 and 9 <= len(digits) <= 15)
 
 

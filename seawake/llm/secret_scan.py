@@ -105,7 +105,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced together, by the mark of the first.
     """
-    kept = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), "spans")
+    kept = spans.filter(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
     first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
 
     def step(state, span):
@@ -118,6 +118,6 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def finish(state):
         return F.concat(state["done"], F.substring(F.col("text"), (state["at"] + 1).cast("int"), F.lit(2**31 - 1)))
 
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", first, step, finish))
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", first, step, finish))
     joined = docs.join(kept, docs["doc_id"] == kept["_id"], "left").withColumn("text", text)
     return joined.select(*docs.columns)
