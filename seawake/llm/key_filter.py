@@ -4,30 +4,43 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bits of the filter: 16 MB, whatever the number of keys.
 BITS = 1 << 27
 
 
-def only_likely(rows: DataFrame, keys: DataFrame, key: str, bits: int = BITS) -> DataFrame:
-    """The rows of ``rows`` whose ``key`` occurs in ``keys``, and some others.
-
-    A key sets one of ``bits`` bits by its hash, and rows pass whose bit is set.
-    Other rows pass by chance, more of them the more keys there are; the join
-    that follows drops them.  ``key`` is a long column.
-    """
+def _likely(keys: DataFrame, key: str, bits: int) -> Column:
+    """Whether a row's ``key`` may occur in ``keys``: each key sets one of ``bits`` bits by its hash."""
     slot = F.pmod(F.xxhash64(key), F.lit(bits))
     words = (keys.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("at"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("set")).toArrow())
     table = np.zeros(bits // 64, np.int64)
     table[words.column("at").to_numpy()] = words.column("set").to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(table)
+    shared = keys.sparkSession.sparkContext.broadcast(table)
 
     @F.pandas_udf("boolean")
     def likely(slot: pd.Series) -> pd.Series:
         at = slot.to_numpy()
         return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
 
-    return rows.filter(likely(slot))
+    return likely(slot)
+
+
+def only_likely(rows: DataFrame, keys: DataFrame, key: str, bits: int = BITS) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` occurs in ``keys``, and some others.
+
+    Others pass by chance, more of them the more keys there are; the join that
+    follows drops them.  ``key`` is a long column without nulls.
+    """
+    return rows.filter(_likely(keys, key, bits))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str, bits: int = BITS) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` does not occur in ``keys``; only rows that may occur there are shuffled.
+
+    ``rows`` is read twice.  ``key`` is a long column without nulls.
+    """
+    likely = _likely(keys, key, bits)
+    return rows.filter(~likely).unionByName(rows.filter(likely).join(keys.select(key), key, "left_anti").select(*rows.columns))

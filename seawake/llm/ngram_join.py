@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seawake.llm.components import smallest_reachable
+from seawake.llm.key_filter import only_likely
 from seawake.llm.words import WordHashes, pieces, shingle_hashes, split_words, texts
 from seawake.sources.store import materialize
 
@@ -223,7 +224,7 @@ def links(docs: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFr
     """(a, b): links that connect the same texts as all links inside the cells do."""
     at = placed.groupBy("doc_id").agg(F.collect_list(
         F.struct("leader", "band", "row", "col", "block", "lower")).alias("cells"))
-    text = docs.select(F.col("doc_id").cast("long"), "text").join(at, "doc_id")
+    text = only_likely(docs.select(F.col("doc_id").cast("long"), "text"), at, "doc_id").join(at, "doc_id")
 
     def as_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -261,7 +262,7 @@ def link_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_P
     signed = materialize(spark, signatures(docs, size, percent), "shingle-signatures")
     equal = signed.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     representatives = signed.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    placed = keep_possible(cells(representatives), representatives, percent)
+    placed = materialize(spark, keep_possible(cells(representatives), representatives, percent), "shingle-cells")
     groups = smallest_reachable(links(docs, placed, size, percent))
     named = (equal.join(groups, equal["first"] == groups["node"], "left")
              .select("digest", F.coalesce("component", "first").alias("component_id")))

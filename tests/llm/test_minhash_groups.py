@@ -68,3 +68,10 @@ def test_key_filter_keeps_every_match(spark):
     assert key_filter.only_likely(rows, keys.filter("false"), "id").count() == 0
     crowded = {r.id for r in key_filter.only_likely(rows, keys, "id", bits=64).collect()}
     assert set(range(0, 5000, 50)) <= crowded
+
+
+def test_rows_of_given_keys_are_left_out(spark):
+    rows, keys = spark.range(5000), spark.range(0, 5000, 50)
+    for bits in (64, key_filter.BITS):
+        assert sorted(r.id for r in key_filter.without_keys(rows, keys, "id", bits).collect()) == [i for i in range(5000) if i % 50]
+    assert key_filter.without_keys(rows, keys.filter("false"), "id").count() == 5000
