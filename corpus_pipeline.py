@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seawake.llm import mixing, ngram_join, packing, queries, secret_scan, toxicity
+from seawake.llm.key_filter import without_keys
 from seawake.sources.store import materialize
 from seawake.sources.tables import read_table
 
@@ -23,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    groups = ngram_join.link_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    groups = materialize(spark, ngram_join.link_groups(docs), "near-duplicate-groups")
+    return without_keys(docs, groups.filter("doc_id <> component_id"), "doc_id")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
