@@ -4,9 +4,9 @@
 2. The mix consists of output shards with a number of block slots each.  A
    shard gives every source the whole part of its expected slots and draws
    the slots that remain from a multinomial over the fractions.
-3. A source's slots, numbered over all shards, run through its blocks in a
-   pseudorandom order of their indexes, again and again up to the limit of
-   repeats.
+3. A source's slots, numbered over all shards, run through its blocks again
+   and again up to the limit of repeats.  A permutation of the indexes, with
+   a step and a start that hashes choose for each source, sets their order.
 4. Slots and documents meet in a join on source and block index.
 
 Seeds are hashes of shard and source numbers, so a rerun gives the same mix.
@@ -24,8 +24,11 @@ SPACES = r"[\x20\x09-\x0D]+"
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_SLOTS = 4096
-#: A prime above any number of blocks: steps of this length visit every index once.
-_STRIDE = 2147483647
+#: So many shards are drawn from one row of a source.
+RUN_SHARDS = 1024
+#: Among so many successive numbers one has no factor in common with a number below 2^62.
+_NEIGHBOURS = 128
+_HASHES = 1 << 52
 
 
 def word_count(text):
@@ -59,36 +62,56 @@ def source_targets(sized: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
                     F.least(F.col("most").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
+def permutation_step(blocks, seed):
+    """A step that visits each of ``blocks`` indexes once, chosen by the hash ``seed``; products stay in 64 bits."""
+    def common_factor(number):
+        pair = lambda a, b: F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"))
+        # Euclid's remainders fall to 0 within 90 steps.
+        return F.aggregate(F.sequence(F.lit(1), F.lit(90)), pair(blocks, number), lambda x, _: F.when(
+            x["b"] == 0, x).otherwise(pair(x["b"], x["a"] % F.greatest(x["b"], F.lit(1)))))["a"]
+
+    most = F.least(blocks, F.floor(F.lit(1 << 61) / blocks) - _NEIGHBOURS)
+    low = F.floor(most * (0.2 + 0.6 * F.pmod(seed, F.lit(_HASHES)) / float(_HASHES)))
+    return F.filter(F.sequence(low + 1, low + _NEIGHBOURS), lambda n: common_factor(n) == 1)[0]
+
+
 def draw_slots(sources: DataFrame, max_repeats: int = MAX_REPEATS, shard_slots: int = SHARD_SLOTS) -> DataFrame:
     """(shard, slot, source_no, block): which block of which source fills each slot of the mix.
 
     ``sources`` holds ``source_no``, ``blocks`` and ``slots``, the expected
     number of slots.  A source that is drawn beyond ``max_repeats`` rounds
-    through its blocks leaves those few slots empty.
+    through its blocks leaves those few slots empty.  Shards are dealt to all
+    tasks before their slots are made; a source has one row for each shard.
     """
     every = Window.partitionBy()
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(every) / shard_slots))
     upto = Window.orderBy("source_no")
     planned = (sources.filter("slots > 0").withColumn("shards", shards)
                .withColumn("share", F.col("slots") / F.col("shards"))
                .withColumn("part", F.col("share") - F.floor("share"))
                .withColumn("high", F.sum("part").over(upto)).withColumn("low", F.col("high") - F.col("part"))
-               .withColumn("parts", F.sum("part").over(every)))
-    per_shard = planned.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
+               .withColumn("parts", F.sum("part").over(every))
+               .withColumn("step", permutation_step(F.col("blocks"), F.xxhash64("source_no", F.lit("step")))))
+    run = F.col("run") * RUN_SHARDS
+    per_shard = (planned.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("shards") - 1) / RUN_SHARDS))))
+                 .repartition(tasks, "run")
+                 .withColumn("shard", F.explode(F.sequence(run, F.least("shards", run + RUN_SHARDS) - 1))))
     # Each of a shard's remaining slots falls into the fraction of one source.
     draws = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.round("parts").cast("int"))), lambda i: (
-        F.pmod(F.xxhash64("shard", i), F.lit(1 << 52)) / float(1 << 52)) * F.col("parts"))
+        F.pmod(F.xxhash64("shard", i), F.lit(_HASHES)) / float(_HASHES)) * F.col("parts"))
     drawn = F.size(F.filter(draws, lambda x: (x >= F.col("low")) & (x < F.col("high"))))
     counted = per_shard.withColumn("n", (F.floor("share") + F.when(F.round("parts") >= 1, drawn).otherwise(0)).cast("long"))
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy("shard").orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
     return (counted.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
             .withColumn("at", F.coalesce(F.sum("n").over(inside), F.lit(0))).filter("n > 0")
-            .select("shard", "source_no", "blocks", "first", "at", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"))
+            .repartition(tasks, "shard")
+            .select("shard", "source_no", "blocks", "step", "first", "at", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"))
             .withColumn("turn", F.col("first") + F.col("i"))
             .filter(F.col("turn") < F.col("blocks") * max_repeats)
             .select("shard", (F.col("at") + F.col("i")).alias("slot"), "source_no",
-                    ((F.col("turn") % F.col("blocks") * _STRIDE + F.pmod(F.xxhash64("source_no"), "blocks"))
+                    ((F.col("turn") % F.col("blocks") * F.col("step") + F.pmod(F.xxhash64("source_no"), "blocks"))
                      % F.col("blocks")).alias("block")))
 
 
@@ -117,7 +140,9 @@ def mix(docs: DataFrame, max_repeats: int = MAX_REPEATS, block_words: int = BLOC
                 F.floor(F.col("begin") / block_words), F.floor((F.col("begin") + F.col("size") - 1) / block_words))))
              .withColumn("first", F.greatest(F.lit(0), F.col("block") * block_words - F.col("begin")))
              .withColumn("words", F.least("size", (F.col("block") + 1) * block_words - F.col("begin")) - F.col("first"))
-             .join(uses, ["source_no", "block"]).select("doc_id", "first", "words", "repeats"))
+             
+             # There are as many blocks as text, though their number is not known in advance.
+             .join(uses.hint("merge"), ["source_no", "block"]).select("doc_id", "first", "words", "repeats"))
     return known.select("doc_id", "size", "source_size", "target"), parts
 
 
