@@ -25,13 +25,25 @@ SEED_VECTORS = 1024
 #: Cosine from which coordinates prune better than lengths do.
 COORDINATE_COSINE = 0.9
 FOCUS_COORDINATES = 4
+#: Up to here products are exact in floating point; beyond, they are recomputed in 64-bit integers.
 _EXACT = float(1 << 53)
+_ROUNDING = 1e-12
 
 
 def lower_bound(query: np.ndarray, own: int, ids: np.ndarray, seeds: np.ndarray, k: int) -> float:
     """The k-th best product of a query with the seeds other than itself; minus infinity if too few."""
     scores = (seeds @ query)[ids != own]
-    return float(np.partition(scores, len(scores) - k)[len(scores) - k]) if len(scores) >= k else -np.inf
+    if len(scores) < k:
+        return -np.inf
+    return float(np.partition(scores, len(scores) - k)[len(scores) - k]) - rounding(query, seeds)
+
+
+def rounding(query: np.ndarray, vectors: np.ndarray) -> float:
+    """How far a floating-point product of ``query`` with one of ``vectors`` may be off; 0 if all are exact."""
+    largest = np.sqrt((query ** 2).sum() * (vectors ** 2).sum(axis=1).max())
+    if largest >= 2.0 ** 63:
+        raise OverflowError("inner products exceed 64-bit integers")
+    return _ROUNDING * largest if largest >= _EXACT else 0.0
 
 
 def by_coordinates(query: np.ndarray, units: np.ndarray, cosine: float) -> np.ndarray:
@@ -56,8 +68,6 @@ def search_bucket(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     ids, vectors, length = ids[order], vectors[order], length[order]
     units = vectors / np.maximum(length, 1e-300)[:, None]
     sizes = np.sqrt((queries ** 2).sum(axis=1))
-    if length[0] * sizes.max() >= _EXACT:
-        raise OverflowError("inner products exceed the range in which they are exact")
     cosine = np.where(bounds > 0, bounds / np.maximum(sizes * length[0], 1e-300), -1.0)
     found = []
     for first in range(0, len(queries), 256):
@@ -73,8 +83,11 @@ def search_bucket(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
             found.append((q, kept, vectors[kept] @ queries[q]))
     out = []
     for q, at, scores in found:
-        able = (scores >= bounds[q]) & (ids[at] != query_ids[q])
-        at, scores = at[able], scores[able]
+        off = rounding(queries[q], vectors[:1])
+        able = (scores >= bounds[q] - off) & (ids[at] != query_ids[q])
+        at, scores = at[able], scores[able].astype(np.int64)
+        if off:
+            scores = vectors[at].astype(np.int64) @ queries[q].astype(np.int64)
         top = best(ids[at], scores, k)
         out.append((np.full(len(top), query_ids[q]), ids[at[top]], scores[top]))
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 3
@@ -87,6 +100,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     holds query_id and vector.  A vector is no candidate for the query of its
     own id.  Vectors that are null, empty or hold a null or non-finite
     component take no part; only vectors of a query's dimension are compared.
+    Products must fit in 64-bit integers; larger ones are refused by an error.
     """
     spark = vectors.sparkSession
     rows = finite(vectors, "vector").select(F.col("vec_id").cast("long").alias("vec_id"), F.size("vector").alias("dims"),
