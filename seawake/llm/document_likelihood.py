@@ -3,7 +3,8 @@
 Word counts come from all training documents.  The recurrent network learns
 from all of them too: every task trains a copy on its share, and the copies
 are averaged.  Words outside the network's vocabulary get the probability of
-their class, shared out by their counts.
+their class, shared out by their counts.  Texts are split once, into a table of
+token hashes that every later pass reads.
 """
 
 from __future__ import annotations
@@ -28,15 +29,29 @@ _END = xxhash.xxh3_64_intdigest(b" ")
 _FLUSH = 3_000_000
 
 
+def tokenized(docs: DataFrame) -> DataFrame:
+    """(doc_id, tokens): the 64-bit hashes of each text's tokens, written once.
+
+    Tokens are the words and one end; a null or empty text is its end alone.
+    """
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            tokens = [np.append(hashes.of(split_words(text)), np.uint64(_END)).tobytes() for text in texts(batch)]
+            yield pa.record_batch({"doc_id": batch.column(0), "tokens": pa.array(tokens, pa.binary())})
+
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return materialize(docs.sparkSession, ids.mapInArrow(split, "doc_id long, tokens binary"), "document-tokens")
+
+
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """(ids, token hashes, lengths) of consecutive documents, some millions of tokens at a time."""
-    hashes, ids, held, total = WordHashes(), [], [], 0
+    ids, held, total = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch)):
-            own = np.append(hashes.of(split_words(text)), np.uint64(_END))
+        for doc_id, tokens in zip(*(column.to_pylist() for column in batch.columns)):
             ids.append(doc_id)
-            held.append(own)
-            total += len(own)
+            held.append(np.frombuffer(tokens, np.uint64))
+            total += len(held[-1])
             if total >= _FLUSH:
                 yield ids, np.concatenate(held), np.array([len(x) for x in held])
                 ids, held, total = [], [], 0
@@ -44,14 +59,14 @@ def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.nda
         yield ids, np.concatenate(held), np.array([len(x) for x in held])
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n): how often each token hash occurs in all texts."""
+def count_words(tokens: DataFrame) -> DataFrame:
+    """(word, n): how often each token hash occurs in all documents."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, _ in _documents(batches):
-            word, n = np.unique(tokens, return_counts=True)
+        for _, found, _ in _documents(batches):
+            word, n = np.unique(found, return_counts=True)
             yield pa.record_batch({"word": word.view(np.int64), "n": n.astype(np.int64)})
 
-    return docs.select("doc_id", "text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return tokens.select("doc_id", "tokens").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Vocabulary:
@@ -70,20 +85,21 @@ class Vocabulary:
         return np.where(same, self.ranks[at], -1), np.where(same, self.counts[at], 0)
 
 
-def network_words(ranks: np.ndarray) -> np.ndarray:
-    """Ranks as the network's words; all others are its last, outer class."""
-    outer = recurrent.CLASSES * recurrent.CLASS_WORDS
-    return np.where((ranks >= 0) & (ranks < outer), ranks, outer)
+def network_words(ranks: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the network predicts and reads for each token: ranks, or classes and inputs that hashes choose."""
+    inner = (ranks >= 0) & (ranks < recurrent.INNER_WORDS)
+    by_hash = lambda n: recurrent.INNER_WORDS + (tokens % np.uint64(n)).astype(np.int64)
+    return np.where(inner, ranks, by_hash(recurrent.OUTER_CLASSES)), np.where(inner, ranks, by_hash(recurrent.SHARED_INPUTS))
 
 
-def fit_network(docs: DataFrame, vocabulary, start: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """The average of networks that each learned from one part of ``docs``, by the parts' tokens."""
+def fit_network(training: DataFrame, vocabulary, start: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The average of networks that each learned from one part of ``training``, by the parts' tokens."""
     sizes = {name: value.size for name, value in start.items()}
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = {name: value.copy() for name, value in start.items()}, 0
         for _, tokens, lengths in _documents(batches):
-            recurrent.run(weights, network_words(vocabulary.value.find(tokens)[0]), lengths, LEARNING_RATE)
+            recurrent.run(weights, *network_words(vocabulary.value.find(tokens)[0], tokens), lengths, LEARNING_RATE)
             seen += len(tokens)
         if seen:
             flat = np.concatenate([weights[name].ravel() for name in sizes]).astype(np.float64) * seen
@@ -99,7 +115,7 @@ def fit_network(docs: DataFrame, vocabulary, start: dict[str, np.ndarray]) -> di
 
     kind = "weights binary, n long"
     # Sums of a fixed number of groups reach the driver, however many parts there are.
-    parts = docs.select("doc_id", "text").mapInArrow(learn, kind).repartition(8).mapInArrow(add, kind).collect()
+    parts = training.select("doc_id", "tokens").mapInArrow(learn, kind).repartition(8).mapInArrow(add, kind).collect()
     if not parts:
         return start
     flat = sum(np.frombuffer(p["weights"]) for p in parts) / sum(p["n"] for p in parts)
@@ -107,11 +123,24 @@ def fit_network(docs: DataFrame, vocabulary, start: dict[str, np.ndarray]) -> di
     return {name: flat[a:b].reshape(start[name].shape).astype(np.float32) for name, a, b in zip(sizes, cuts, cuts[1:])}
 
 
+def outer_masses(counts: DataFrame, words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Each outer class's count plus one for each of its words and one for all new ones.
+
+    ``words`` and ``frequent`` are the vocabulary's hashes and counts, which stay out.
+    """
+    classes = recurrent.OUTER_CLASSES
+    # Hashes are unsigned: a power of two leaves the same remainder for their signed form.
+    sums = counts.groupBy(F.pmod("word", F.lit(classes)).alias("kind")).agg(F.sum(F.col("n") + 1).alias("mass")).collect()
+    masses = np.ones(classes)
+    for row in sums:
+        masses[row["kind"]] += row["mass"]
+    return masses - np.bincount(words.view(np.uint64) % np.uint64(classes), frequent + 1, minlength=classes)
+
+
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
-    Both tables hold doc_id and text.  Tokens are the words and one end; a null
-    or empty text is its end alone.  ``base_score`` sums log10((c + 1) / (N + V + 1))
+    Both tables come from ``tokenized``.  ``base_score`` sums log10((c + 1) / (N + V + 1))
     over the tokens, with c the token's count, N all tokens and V the distinct
     ones in ``training``; ``score`` is the recurrent model's log10 probability.
     Without training documents both are 0.
@@ -122,23 +151,24 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
     frequent = top.column("n").to_numpy()
     vocabulary = spark.sparkContext.broadcast(Vocabulary(top.column("word").to_numpy().view(np.uint64), frequent))
-    inner = min(len(frequent), recurrent.CLASSES * recurrent.CLASS_WORDS)
-    outside, outside_distinct = int(total - frequent[:inner].sum()), distinct - inner
-    start = recurrent.initial(frequent[:inner], outside + outside_distinct + 1)
+    inner = min(len(frequent), recurrent.INNER_WORDS)
+    outside = outer_masses(counts, top.column("word").to_numpy()[:inner], frequent[:inner])
+    start = recurrent.initial(frequent[:inner], outside)
     network = spark.sparkContext.broadcast(fit_network(training, vocabulary, start) if total else None)
-    share = float(np.log10(outside + outside_distinct + 1))
+    shares = np.log10(outside)
 
     rare = pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, tokens, lengths in _documents(batches):
             ranks, count = vocabulary.value.find(tokens)
-            words = network_words(ranks)
+            words, read = network_words(ranks, tokens)
             log_p = np.zeros(len(tokens))
             if network.value is not None:
-                log_p = recurrent.run(network.value, words, lengths).astype(np.float64) / np.log(10)
+                log_p = recurrent.run(network.value, words, read, lengths).astype(np.float64) / np.log(10)
             logs = np.log10(count + 1.0)
-            log_p += np.where(words == recurrent.CLASSES * recurrent.CLASS_WORDS, logs - share, 0)
+            outer = words >= recurrent.INNER_WORDS
+            log_p[outer] += logs[outer] - shares[words[outer] - recurrent.INNER_WORDS]
             first = np.cumsum(lengths) - lengths
             others = []
             for a, n in zip(first, lengths):
@@ -152,7 +182,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                     "base": np.add.reduceat(logs, first)[part], "model": np.add.reduceat(log_p, first)[part],
                     "rare": pa.array(others[part], rare)})
 
-    scored = materialize(spark, docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    scored = materialize(spark, docs.select("doc_id", "tokens").mapInArrow(
         score, "doc_id long, n_tokens long, known long, base double, model double, rare array<struct<word:long,n:long>>"),
         "document-scores")
     # Words too rare for the vocabulary meet their counts in a join.

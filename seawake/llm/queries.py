@@ -98,8 +98,8 @@ def largest_embedding_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood of every document; a seventh of the documents is held out from training."""
-    docs = read_table(spark, data_dir, "documents")
-    scores = document_likelihood.score_documents(docs, docs.filter(~held_out(7)))
+    tokens = document_likelihood.tokenized(read_table(spark, data_dir, "documents"))
+    scores = document_likelihood.score_documents(tokens, tokens.filter(~held_out(7)))
     return scores.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 

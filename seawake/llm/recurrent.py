@@ -1,8 +1,8 @@
 """A small gated recurrent network over words, in numpy.
 
-The network reads the class of each word and predicts the next word in two
-steps: its class, then the word within the class.  The last class stands for
-all words outside the vocabulary.  Many documents run side by side in lanes;
+The network reads an embedding of each word and predicts the next word in two
+steps: its class, then the word within the class.  Words outside the vocabulary
+share embeddings and fall into outer classes, both by their hash.  Many documents run side by side in lanes;
 a lane carries its state from window to window until its document ends, and
 gradients reach back to the start of a window.
 """
@@ -16,25 +16,33 @@ import numpy as np
 
 CLASSES = 64
 CLASS_WORDS = 64
+INNER_WORDS = CLASSES * CLASS_WORDS
+#: Classes of the words outside the vocabulary.
+OUTER_CLASSES = 16
+#: Embeddings that the words outside the vocabulary share.
+SHARED_INPUTS = 4096
+#: One more stands for the start of a document.
+INPUTS = INNER_WORDS + SHARED_INPUTS + 1
 HIDDEN = 16
 WINDOW = 64
 LANES = 1024
 
 
-def initial(counts: np.ndarray, outside: float) -> dict[str, np.ndarray]:
+def initial(counts: np.ndarray, outside: np.ndarray) -> dict[str, np.ndarray]:
     """Weights that predict every word by its count, whatever came before.
 
-    ``counts`` holds the vocabulary's counts, most frequent first.
+    ``counts`` holds the vocabulary's counts, most frequent first, and ``outside``
+    those of the outer classes.
     """
-    words = np.zeros(CLASSES * CLASS_WORDS)
+    words = np.zeros(INNER_WORDS)
     words[:len(counts)] = counts
     words = words.reshape(CLASSES, CLASS_WORDS)
     rng = np.random.default_rng(7)
     weights = {
-        "inputs": rng.normal(0, 0.3, (CLASSES + 2, 3 * HIDDEN)),
+        "inputs": rng.normal(0, 0.3, (INPUTS, 3 * HIDDEN)),
         "carry": rng.normal(0, 0.2, (HIDDEN, 3 * HIDDEN)),
-        "classes": np.zeros((HIDDEN, CLASSES + 1)),
-        "class_bias": np.log((np.append(words.sum(axis=1), outside) + 1e-3) / (words.sum() + outside + 1)),
+        "classes": np.zeros((HIDDEN, CLASSES + OUTER_CLASSES)),
+        "class_bias": np.log((np.append(words.sum(axis=1), outside) + 1e-3) / (words.sum() + outside.sum() + 1)),
         "words": np.zeros((CLASSES, HIDDEN, CLASS_WORDS)),
         "word_bias": np.log((words + 1e-3) / (words.sum(axis=1, keepdims=True) + 1)),
     }
@@ -76,11 +84,14 @@ def _softmax(logits: np.ndarray, target: np.ndarray, learn: bool) -> tuple[np.nd
 
 
 def predict(w: dict, states: np.ndarray, words: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None, dict]:
-    """Natural log-probability of each word after its state; gradients for the states and weights."""
+    """Natural log-probability of each word after its state; gradients for the states and weights.
+
+    From ``INNER_WORDS`` on, ``words`` are outer classes, whose words are left to the caller.
+    """
     # Sorted by class, the words of a class are one slice.
     order = np.argsort(words, kind="stable")
     states, words = states[order], words[order]
-    kind = np.minimum(words // CLASS_WORDS, CLASSES)
+    kind = np.where(words < INNER_WORDS, words // CLASS_WORDS, words - INNER_WORDS + CLASSES)
     log_p, wrong = _softmax(states @ w["classes"] + w["class_bias"], kind, learn)
     grads: dict[str, np.ndarray] = {}
     back = None
@@ -105,42 +116,47 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def windows(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-    """(first, positions, inputs, fresh) of each window over all documents side by side.
+def windows(words: np.ndarray, read: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+    """(positions, inputs, fresh) of each window over all documents side by side.
 
-    ``positions`` point into ``words``, -1 beyond a lane's end; ``inputs`` are
-    the classes read before each word, ``fresh`` marks documents' first words.
+    ``positions`` point into ``words``, -1 beyond a lane's end; ``inputs`` are the
+    rows of the input table read before each word, ``fresh`` marks documents' first
+    words.  Memory grows with the words, not with the longest document times the lanes.
     """
     lane, first, total = lanes(lengths)
-    at = np.full((int(total[0]), len(total)), -1, np.int32)
-    doc = np.repeat(np.arange(len(lengths)), lengths)
+    begin = np.cumsum(total) - total
     inside = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at[first[doc] + inside, lane[doc]] = np.arange(len(words))
-    kind = np.minimum(words // CLASS_WORDS, CLASSES).astype(np.int16)
-    before = np.where(inside == 0, CLASSES + 1, np.concatenate([[0], kind[:-1]])).astype(np.int16)
-    for start in range(0, len(at), WINDOW):
+    # All lanes one after the other: documents follow each other without gaps.
+    stream = np.empty(len(words), np.int32)
+    stream[np.repeat(begin[lane] + first, lengths) + inside] = np.arange(len(words), dtype=np.int32)
+    before = np.where(inside == 0, INPUTS - 1, np.concatenate([[0], read[:-1]])).astype(np.int32)
+    for start in range(0, int(total[0]), WINDOW):
         active = int(np.searchsorted(-total, -start, "left"))
-        positions = at[start:start + WINDOW, :active]
-        yield start, positions, before[positions], (inside[positions] == 0)
+        steps = np.arange(start, min(start + WINDOW, int(total[0])))[:, None]
+        positions = np.where(steps < total[:active], stream[np.minimum(begin[:active] + steps, len(words) - 1)], -1)
+        yield positions, before[positions], (inside[positions] == 0)
 
 
-def run(w: dict, words: np.ndarray, lengths: np.ndarray, rate: float = 0.0) -> np.ndarray:
-    """Natural log-probability of every word of consecutive documents; with a ``rate``, learns on the way."""
+def run(w: dict, words: np.ndarray, read: np.ndarray, lengths: np.ndarray, rate: float = 0.0) -> np.ndarray:
+    """Natural log-probability of every word of consecutive documents; with a ``rate``, learns on the way.
+
+    ``words`` are what the network predicts, ``read`` the rows of the input table for the same words.
+    """
     out = np.zeros(len(words), np.float32)
     state = np.zeros((min(LANES, len(lengths)), HIDDEN), np.float32)
     moments = {name: (np.zeros_like(v), np.zeros_like(v)) for name, v in w.items()} if rate else {}
-    for step, (_, positions, inputs, fresh) in enumerate(windows(words, lengths), 1):
+    for step, (positions, inputs, fresh) in enumerate(windows(words, read, lengths), 1):
         h = state[:positions.shape[1]]
-        read = w["inputs"][inputs]
+        known = w["inputs"][inputs]
         begins = fresh.any(axis=1)
         states, kept = np.empty((*positions.shape, HIDDEN), np.float32), []
         for t in range(len(positions)):
             if begins[t]:
                 h = np.where(fresh[t][:, None], np.float32(0), h)
             carried = h @ w["carry"]
-            gates = _sigmoid(read[t, :, :2 * HIDDEN] + carried[:, :2 * HIDDEN])
+            gates = _sigmoid(known[t, :, :2 * HIDDEN] + carried[:, :2 * HIDDEN])
             reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(read[t, :, 2 * HIDDEN:] + reset * carried[:, 2 * HIDDEN:])
+            new = np.tanh(known[t, :, 2 * HIDDEN:] + reset * carried[:, 2 * HIDDEN:])
             if rate:
                 kept.append((h, carried, reset, keep, new))
             h = new + keep * (h - new)
@@ -172,10 +188,13 @@ def _backward(w: dict, errors: np.ndarray, inputs: np.ndarray, fresh: np.ndarray
         carry += before.T @ d_carried
         later = error * keep + d_carried @ w["carry"].T
         later[fresh[t]] = 0
+    # Sorted by input, the gradients of one embedding are one slice.
     flat = inputs.ravel()
-    one = np.zeros((len(flat), CLASSES + 2), np.float32)
-    one[np.arange(len(flat)), flat] = 1
-    return {"inputs": one.T @ read.reshape(len(flat), -1), "carry": carry}
+    order = np.argsort(flat, kind="stable")
+    used, first = np.unique(flat[order], return_index=True)
+    table = np.zeros_like(w["inputs"])
+    table[used] = np.add.reduceat(read.reshape(len(flat), -1)[order], first)
+    return {"inputs": table, "carry": carry}
 
 
 def _adjust(w: dict, grads: dict, moments: dict, rate: float, words: int, step: int) -> None:
