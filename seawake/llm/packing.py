@@ -1,11 +1,12 @@
 """Packing token streams into full sequences at a controlled mixture.
 
 Every source is a queue of documents.  Windows are filled in rounds: each
-round adds a source's quantum to its credit, sends that many whole tokens from
-its queue and carries the fraction over.  What a source has sent after r
-rounds is therefore ``floor(r * quantum)``, whatever task computes it, so the
+round adds a source's quantum to its credit, sends whole lumps of tokens from
+its queue and carries the rest over.  What a source has sent after r rounds is
+therefore ``r * quantum``, rounded to lumps, whatever task computes it, so the
 deficits carry over windows and partitions without passing anything along,
-and every document finds its windows by arithmetic on running totals.
+and every document finds its windows by arithmetic on running totals.  Lumps
+keep the documents of small sources from being cut into single tokens.
 
 Windows follow each other without gaps and are cut into sequences, so all
 sequences are full except the last.
@@ -30,6 +31,10 @@ from seawake.session import work_dir
 
 SEQUENCE_TOKENS = 1024
 WINDOW_SEQUENCES = 64
+#: A sequence has the length of so many lumps.
+SEQUENCE_LUMPS = 4
+#: Ids are widened and cut for documents of about so many tokens at once.
+_BATCH_TOKENS = 4_000_000
 END_ID = 0
 #: White space and the characters after it, up to the next white space.  A byte-level vocabulary
 #: never joins characters over such a cut, so each piece can be encoded alone.
@@ -147,10 +152,13 @@ def place(counted: DataFrame, shares: dict[str, float] | None = None,
     queued = (counted.join(queues, counted["source"].eqNullSafe(queues["_source"]))
               .select("doc_id", "doc_tokens", "queue", "quantum"))
     streamed = running_total(queued, ["queue"], "doc_tokens", "doc_id", "begin")
-    sent = lambda r: F.floor(r * F.col("quantum"))
+    lump = max(1, sequence_tokens // SEQUENCE_LUMPS)
+    sent = lambda r: F.floor(r * F.col("quantum") / lump + 0.5) * lump
     end = F.col("begin") + F.col("doc_tokens")
-    rounds = F.sequence(F.greatest(F.lit(0).cast("long"), F.floor(F.col("begin") / F.col("quantum")) - 1),
-                        F.floor(end / F.col("quantum")) + 1)
+    # A lump leaves when half of it is due; neighbours make up for rounding.
+    due = lambda n: F.floor((n + 0.5) * lump / F.col("quantum"))
+    lumps = F.sequence(F.floor(F.col("begin") / lump), F.floor((end - 1) / lump))
+    rounds = F.array_distinct(F.flatten(F.transform(lumps, lambda n: F.sequence(F.greatest(due(n) - 1, F.lit(0).cast("long")), due(n) + 1))))
     shown = (streamed.withColumn("window", F.explode(rounds))
              .withColumn("low", F.greatest("begin", sent(F.col("window"))))
              .withColumn("high", F.least(end, sent(F.col("window") + 1))).filter("high > low")
@@ -190,19 +198,28 @@ def pack(docs: DataFrame, tokenizer_file: str, shares: dict[str, float] | None =
     tokens.write.option("compression", "zstd").parquet(path)
     stored = spark.read.schema(tokens.schema).parquet(path)
     placed = place(stored.select("doc_id", "source", "doc_tokens"), shares, sequence_tokens, window_sequences)
-    spots = placed.groupBy("doc_id").agg(F.collect_list(
-        F.struct("start", "length", "window", "sequence_id", "offset")).alias("spots"))
-    spot = pa.struct([(n, pa.int64()) for n in ("start", "length", "window", "sequence_id", "offset")])
-    out = pa.schema([("doc_id", pa.int64()), ("doc_tokens", pa.int64()), *spot, ("ids", pa.binary())])
+    spots = placed.groupBy("doc_id").agg(F.array_sort(F.collect_list(
+        F.struct("start", "length", "window", "sequence_id", "offset"))).alias("spots"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple]:
-            for batch in batches:
-                for doc_id, n, ids, where in zip(*(c.to_pylist() for c in batch.columns)):
-                    own = np.frombuffer(ids, f"<u{len(ids) // n}").astype("<u4")
-                    for p in where:
-                        yield doc_id, n, *p.values(), own[p["start"]:p["start"] + p["length"]].tobytes()
-        yield from pieces(rows(), out, 1000)
+        for batch in batches:
+            group = np.cumsum(batch.column("doc_tokens").to_numpy()) // _BATCH_TOKENS
+            first = np.flatnonzero(np.diff(group, prepend=-1))
+            for a, b in zip(first, [*first[1:], len(batch)]):
+                yield cut_pieces(batch.slice(a, b - a))
 
     return (stored.select("doc_id", "doc_tokens", "ids").join(spots, "doc_id").mapInArrow(
         cut, "doc_id long, doc_tokens long, start long, length long, window long, sequence_id long, offset long, ids binary"))
+
+
+def cut_pieces(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each of the documents' ``spots``, which cover ``ids`` in order and without gaps."""
+    tokens, spots = docs.column("doc_tokens").to_numpy(), docs.column("spots")
+    ids = b"".join(docs.column("ids").to_pylist())
+    wide = np.frombuffer(ids, f"<u{len(ids) // int(tokens.sum())}").astype("<u4")
+    places = spots.flatten()
+    fields = {name: places.field(name) for name in ("start", "length", "window", "sequence_id", "offset")}
+    ends = np.cumsum(np.append(0, fields["length"].to_numpy()) * 4).astype(np.int32)
+    cut = pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(ends), pa.py_buffer(wide)])
+    doc = np.repeat(np.arange(len(docs)), spots.value_lengths().to_numpy())
+    return pa.record_batch({"doc_id": docs.column("doc_id").take(pa.array(doc)), "doc_tokens": tokens[doc], **fields, "ids": cut})
