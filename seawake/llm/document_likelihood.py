@@ -26,7 +26,7 @@ KNOWN_WORDS = 300_000
 LEARNING_RATE = 0.02
 #: The end of a document counts as a token; no word holds a space.
 _END = xxhash.xxh3_64_intdigest(b" ")
-_FLUSH = 3_000_000
+_FLUSH = 2_000_000
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
@@ -74,21 +74,21 @@ class Vocabulary:
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
-        self.words, self.counts, self.ranks = words[order], counts[order], order.astype(np.int64)
+        self.words, self.counts, self.ranks = words[order], counts[order], order.astype(np.int32)
 
     def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ranks, counts) of tokens; -1 and 0 for others."""
         if not len(self.words):
-            return np.full(len(tokens), -1), np.zeros(len(tokens), np.int64)
+            return np.full(len(tokens), -1, np.int32), np.zeros(len(tokens), np.int64)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         same = self.words[at] == tokens
-        return np.where(same, self.ranks[at], -1), np.where(same, self.counts[at], 0)
+        return np.where(same, self.ranks[at], np.int32(-1)), np.where(same, self.counts[at], 0)
 
 
 def network_words(ranks: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What the network predicts and reads for each token: ranks, or classes and inputs that hashes choose."""
     inner = (ranks >= 0) & (ranks < recurrent.INNER_WORDS)
-    by_hash = lambda n: recurrent.INNER_WORDS + (tokens % np.uint64(n)).astype(np.int64)
+    by_hash = lambda n: recurrent.INNER_WORDS + (tokens % np.uint64(n)).astype(np.int32)
     return np.where(inner, ranks, by_hash(recurrent.OUTER_CLASSES)), np.where(inner, ranks, by_hash(recurrent.SHARED_INPUTS))
 
 
@@ -162,11 +162,12 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, tokens, lengths in _documents(batches):
             ranks, count = vocabulary.value.find(tokens)
+            logs = np.log10(count + 1.0)
+            del count
             words, read = network_words(ranks, tokens)
             log_p = np.zeros(len(tokens))
             if network.value is not None:
                 log_p = recurrent.run(network.value, words, read, lengths).astype(np.float64) / np.log(10)
-            logs = np.log10(count + 1.0)
             outer = words >= recurrent.INNER_WORDS
             log_p[outer] += logs[outer] - shares[words[outer] - recurrent.INNER_WORDS]
             first = np.cumsum(lengths) - lengths

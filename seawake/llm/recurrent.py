@@ -125,11 +125,11 @@ def windows(words: np.ndarray, read: np.ndarray, lengths: np.ndarray) -> Iterato
     """
     lane, first, total = lanes(lengths)
     begin = np.cumsum(total) - total
-    inside = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    inside = np.arange(len(words), dtype=np.int32) - np.repeat((np.cumsum(lengths) - lengths).astype(np.int32), lengths)
     # All lanes one after the other: documents follow each other without gaps.
     stream = np.empty(len(words), np.int32)
-    stream[np.repeat(begin[lane] + first, lengths) + inside] = np.arange(len(words), dtype=np.int32)
-    before = np.where(inside == 0, INPUTS - 1, np.concatenate([[0], read[:-1]])).astype(np.int32)
+    stream[np.repeat((begin[lane] + first).astype(np.int32), lengths) + inside] = np.arange(len(words), dtype=np.int32)
+    before = np.where(inside == 0, INPUTS - 1, np.roll(read, 1)).astype(np.int32)
     for start in range(0, int(total[0]), WINDOW):
         active = int(np.searchsorted(-total, -start, "left"))
         steps = np.arange(start, min(start + WINDOW, int(total[0])))[:, None]
