@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +12,28 @@ from pyspark.sql import functions as F
 BITS = 1 << 27
 
 
-def _likely(keys: DataFrame, key: str, bits: int) -> Column:
-    """Whether a row's ``key`` may occur in ``keys``: each key sets one of ``bits`` bits by its hash."""
-    slot = F.pmod(F.xxhash64(key), F.lit(bits))
+def set_bits(keys: DataFrame, slot: Column, bits: int = BITS) -> Broadcast:
+    """A broadcast table of ``bits`` bits in 64-bit words, with the bit ``slot`` of each row of ``keys`` set."""
     words = (keys.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("at"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("set")).toArrow())
     table = np.zeros(bits // 64, np.int64)
     table[words.column("at").to_numpy()] = words.column("set").to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(table)
+    return keys.sparkSession.sparkContext.broadcast(table)
+
+
+def is_set(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    """Whether each bit ``slot`` of a table made by ``set_bits`` is set."""
+    return (table[slot >> 6] >> (slot & 63)) & 1 == 1
+
+
+def _likely(keys: DataFrame, key: str, bits: int) -> Column:
+    """Whether a row's ``key`` may occur in ``keys``: each key sets one of ``bits`` bits by its hash."""
+    slot = F.pmod(F.xxhash64(key), F.lit(bits))
+    shared = set_bits(keys, slot, bits)
 
     @F.pandas_udf("boolean")
     def likely(slot: pd.Series) -> pd.Series:
-        at = slot.to_numpy()
-        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+        return pd.Series(is_set(shared.value, slot.to_numpy()))
 
     return likely(slot)
 
