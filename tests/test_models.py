@@ -110,3 +110,15 @@ def test_each_horizon_is_forecast_by_its_own_forest(spark, reports):
     assert len(out) == 4
     at = {(r.mmsi, r.horizon_min): r.predicted_lat for r in out}
     assert at["100000000", 10] - at["100000000", 5] == pytest.approx(0.5, abs=0.25)
+
+
+def test_reports_without_a_complete_one_have_no_clusters(spark):
+    columns = ", ".join(f"{c} {'int' if c == 'vessel_type' else 'double'}" for c in clusters.BEHAVIOUR_FEATURES)
+    reports = spark.sql("SELECT 1L AS mmsi, timestamp '2023-01-01' AS ts, explode(array(1L, 2L)) AS id").join(
+        spark.createDataFrame([(1.0, 2.0, 3.0, 4.0, 5.0, 6.0, None, 8.0, 70)], columns))
+    assert {(r.id, r.cluster, r.reason) for r in clusters.assign_behaviour(None, reports).collect()} == {
+        (1, None, "incomplete"), (2, None, "incomplete")}
+    complete = reports.dropna()
+    scores = clusters.labelling_scores(complete, "vessel_type")
+    assert scores["groups"] == 0 and scores["silhouette"] is scores["davies_bouldin"] is None
+    assert clusters.sweep_clusters(complete, ks=[2]) == [(2, None, None, None, None)]
