@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -49,9 +51,10 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
-    taken = [(s, e) for s, _, e, _ in found]
+    taken = sorted((s, e) for s, _, e, _ in found)
+    starts, reached = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
     found += [(m.start(), 3, m.end(), m[0]) for m in _KEY.finditer(text)
-              if looks_random(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken)]
+              if looks_random(m[0]) and reached[bisect_left(starts, m.end())] <= m.start()]
     return sorted(found)
 
 
