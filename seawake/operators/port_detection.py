@@ -13,9 +13,10 @@ ships report the same berth over and over.  Instead:
 2. Candidate edges join each cell to the cells within ``eps`` of it by an
    equi-join on shifted cell keys (a fixed set of offsets, no range join).
    Most pairs are decided by their bounding boxes alone: farthest corners
-   within ``eps`` means connected, nearest edges beyond it means not.  Only
-   undecided pairs compare their points, and cells are small, so those
-   comparisons stay few.
+   within ``eps`` means connected, nearest edges beyond it means not.
+   Undecided pairs are cut into ever smaller squares that are judged the same
+   way, and only squares with few points compare them one by one.  The work of
+   a pair then hardly grows with the reports in its cells.
 3. Components come from min-label propagation over the cell graph, with a
    checkpoint each round so lineage stays short, until no label changes.
 4. Ports are numbered 1, 2, ... by their lowest report id.
@@ -24,6 +25,7 @@ ships report the same berth over and over.  Instead:
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,9 @@ MOORED_STATUS = 5
 _SUBDIV = 4
 _FUZZ = 1e-12
 _CELL_BITS = 32
+_CUT_BITS = 2
+_FINEST_BITS = 20
+_FEW_PAIRS = 64
 
 
 def _cell_side(eps: float) -> float:
@@ -64,41 +69,89 @@ def _offsets(eps: float) -> list[tuple[int, int]]:
     return out
 
 
+def _boxes(points: DataFrame, *keys) -> DataFrame:
+    """The bounding box and number of the points of each key."""
+    return points.groupBy(*keys).agg(
+        F.min("lat").alias("y0"), F.max("lat").alias("y1"),
+        F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.count(F.lit(1)).alias("n"))
+
+
+def _renamed(df: DataFrame, side: str, *cols: str) -> DataFrame:
+    return df.withColumnsRenamed({c: f"{side}{c}" for c in cols or df.columns})
+
+
+def _within_reach(pairs: DataFrame, eps: float) -> DataFrame:
+    """Pairs of boxes (columns ``ay0`` ... ``bx1``) that may hold neighbours; ``sure`` if all their points are."""
+    gap_y = F.greatest(F.col("by0") - F.col("ay1"), F.col("ay0") - F.col("by1"), F.lit(0.0))
+    gap_x = F.greatest(F.col("bx0") - F.col("ax1"), F.col("ax0") - F.col("bx1"), F.lit(0.0))
+    far_y = F.greatest(F.col("by1") - F.col("ay0"), F.col("ay1") - F.col("by0"))
+    far_x = F.greatest(F.col("bx1") - F.col("ax0"), F.col("ax1") - F.col("bx0"))
+    return (pairs.filter(F.sqrt(gap_y * gap_y + gap_x * gap_x) <= eps + _FUZZ)
+            .withColumn("sure", F.sqrt(far_y * far_y + far_x * far_x) <= eps - _FUZZ))
+
+
+def _touching(pairs: DataFrame, points: DataFrame, eps: float) -> DataFrame:
+    """The cell pairs (a, b) among ``pairs`` with a point each that are neighbours.
+
+    ``points`` are a written table with their ``cell`` and their place ``fy``, ``fx``
+    on a grid 2^20 times finer.  Each turn cuts the squares of undecided pairs
+    into 16 and settles those that their boxes or their few points decide.
+    """
+    spark = points.sparkSession
+
+    def square(bits: int):
+        return F.struct(F.shiftright("fy", bits).alias("y"), F.shiftright("fx", bits).alias("x"))
+
+    found = []
+    bits = _FINEST_BITS
+    whole = points.select("cell", square(bits).alias("sq")).distinct()
+    undecided = pairs.join(_renamed(whole, "a").withColumnRenamed("acell", "a"), "a").join(
+        _renamed(whole, "b").withColumnRenamed("bcell", "b"), "b")
+    while True:
+        finer = bits - _CUT_BITS
+        parts = _boxes(points, square(bits).alias("sq"), square(finer).alias("part"))
+        cut = undecided.join(_renamed(parts, "a"), "asq").join(_renamed(parts, "b"), "bsq")
+        cut = materialize(spark, _within_reach(cut, eps).select(
+            "a", "b", F.col("apart").alias("asq"), F.col("bpart").alias("bsq"), "sure",
+            (F.col("an") * F.col("bn") <= _FEW_PAIRS).alias("few")), "port_squares")
+        sure = cut.filter("sure").select("a", "b").distinct()
+        left = cut.join(sure, ["a", "b"], "left_anti")
+        last = finer == 0
+        at = points.select(square(finer).alias("sq"), "lat", "lon")
+        apart = F.sqrt(F.pow(F.col("alat") - F.col("blat"), 2) + F.pow(F.col("alon") - F.col("blon"), 2))
+        near = (left.filter(F.lit(True) if last else F.col("few")).join(_renamed(at, "a"), "asq").join(_renamed(at, "b"), "bsq")
+                .filter(apart <= eps).select("a", "b").distinct())
+        settled = materialize(spark, sure.unionByName(near), "port_links")
+        found.append(settled)
+        undecided = left.filter(~F.col("few")).join(settled, ["a", "b"], "left_anti").select("a", "b", "asq", "bsq")
+        if last or undecided.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        bits = finer
+
+
 def cell_graph(points: DataFrame, eps: float = EPS_DEG) -> tuple[DataFrame, DataFrame]:
-    """Nodes (cell, bbox) and undirected edges (a, b) of the eps-neighbour graph of cells.
+    """Nodes (cell) and undirected edges (a, b) of the eps-neighbour graph of cells.
 
     ``points`` holds distinct ``lat``, ``lon`` values.
     """
+    spark = points.sparkSession
     side = _cell_side(eps)
-    pts = (points.withColumn("cy", F.floor(F.col("lat") / side).cast("long"))
-                 .withColumn("cx", F.floor(F.col("lon") / side).cast("long"))
-                 .withColumn("cell", _cell_id(F.col("cy"), F.col("cx"))))
-    nodes = pts.groupBy("cell", "cy", "cx").agg(
-        F.min("lat").alias("y0"), F.max("lat").alias("y1"),
-        F.min("lon").alias("x0"), F.max("lon").alias("x1"))
+    # Cells are cut by halving, so a finer place shifted right is exactly the coarser one.
+    pts = materialize(spark, points.select(
+        "lat", "lon", F.floor(F.col("lat") / side * (1 << _FINEST_BITS)).cast("long").alias("fy"),
+        F.floor(F.col("lon") / side * (1 << _FINEST_BITS)).cast("long").alias("fx"))
+        .withColumn("cy", F.shiftright("fy", _FINEST_BITS)).withColumn("cx", F.shiftright("fx", _FINEST_BITS))
+        .withColumn("cell", _cell_id(F.col("cy"), F.col("cx"))), "port_points")
+    nodes = materialize(spark, _boxes(pts, "cell", "cy", "cx"), "port_cells")
     offs = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in _offsets(eps)])
+    box = ["y0", "y1", "x0", "x1"]
     shifted = (nodes.select("*", F.inline(offs))
-               .select(F.col("cell").alias("a"), "y0", "y1", "x0", "x1",
+               .select(F.col("cell").alias("a"), *[F.col(c).alias(f"a{c}") for c in box],
                        _cell_id(F.col("cy") + F.col("dy"), F.col("cx") + F.col("dx")).alias("b")))
-    other = nodes.select(F.col("cell").alias("b"), F.col("y0").alias("by0"), F.col("y1").alias("by1"),
-                         F.col("x0").alias("bx0"), F.col("x1").alias("bx1"))
-    cand = shifted.join(other, "b")
-    gap_y = F.greatest(F.col("by0") - F.col("y1"), F.col("y0") - F.col("by1"), F.lit(0.0))
-    gap_x = F.greatest(F.col("bx0") - F.col("x1"), F.col("x0") - F.col("bx1"), F.lit(0.0))
-    far_y = F.greatest(F.col("by1") - F.col("y0"), F.col("y1") - F.col("by0"))
-    far_x = F.greatest(F.col("bx1") - F.col("x0"), F.col("x1") - F.col("bx0"))
-    cand = (cand.withColumn("_near", F.sqrt(gap_y * gap_y + gap_x * gap_x))
-                .withColumn("_far", F.sqrt(far_y * far_y + far_x * far_x))
-                .filter(F.col("_near") <= eps + _FUZZ))
-    sure = cand.filter(F.col("_far") <= eps - _FUZZ).select("a", "b")
-    open_pairs = cand.filter(F.col("_far") > eps - _FUZZ).select("a", "b")
-    pa = pts.select(F.col("cell").alias("a"), F.col("lat").alias("la"), F.col("lon").alias("loa"))
-    pb = pts.select(F.col("cell").alias("b"), F.col("lat").alias("lb"), F.col("lon").alias("lob"))
-    checked = (open_pairs.join(pa, "a").join(pb, "b")
-               .filter(F.sqrt(F.pow(F.col("la") - F.col("lb"), 2) + F.pow(F.col("loa") - F.col("lob"), 2))
-                       <= eps)
-               .select("a", "b").distinct())
-    edges = sure.unionByName(checked)
+    other = nodes.select(F.col("cell").alias("b"), *[F.col(c).alias(f"b{c}") for c in box])
+    near = materialize(spark, _within_reach(shifted.join(other, "b"), eps).select("a", "b", "sure"), "port_cell_pairs")
+    edges = near.filter("sure").select("a", "b").unionByName(
+        _touching(near.filter("not sure").select("a", "b"), pts, eps))
     return nodes.select("cell"), edges
 
 
@@ -135,8 +188,9 @@ def detect_ports(cleaned: DataFrame, eps: float = EPS_DEG,
 
     ``keep`` names extra report columns to carry through.
     """
-    moored = cleaned.filter(F.col("status") == moored_status).select(
-        "id", "mmsi", "ts", "lat", "lon", *keep)
+    # Read three times below, so the reports are cleaned and written once.
+    moored = materialize(cleaned.sparkSession, cleaned.filter(F.col("status") == moored_status).select(
+        "id", "mmsi", "ts", "lat", "lon", *keep), "moored_reports")
     side = _cell_side(eps)
     keyed = moored.withColumn("cell", _cell_id(F.floor(F.col("lat") / side), F.floor(F.col("lon") / side)))
     nodes, edges = cell_graph(moored.select("lat", "lon").distinct(), eps)

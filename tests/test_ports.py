@@ -1,4 +1,9 @@
-from seawake.operators.port_detection import detect_ports, port_flows
+import random
+import time
+
+from pyspark.sql import functions as F
+
+from seawake.operators.port_detection import cell_graph, connected_components, detect_ports, port_flows
 from seawake.operators.port_tagging import nearest_port, top_ports
 from tests.helpers import messages_df, msg
 
@@ -33,3 +38,35 @@ def test_port_flows_counts_changes(spark):
         "id long, mmsi string, ts timestamp, port_id int")
     got = sorted((r.from_port, r.to_port, r.moves) for r in port_flows(ports).collect())
     assert got == [(1, 2, 1), (2, 1, 1)]
+
+
+def test_ports_equal_plain_components(spark):
+    # Made-up berths whose distances lie around the reach of a port, some of them exactly on it.
+    draw = random.Random(5)
+    spots = [(29.0 + 0.04 * draw.randrange(12), -90.0 + 0.045 * draw.randrange(12)) for _ in range(25)]
+    points = sorted({(round(lat + draw.uniform(0, 0.006), 5), round(lon + draw.uniform(0, 0.006), 5))
+                     for lat, lon in spots for _ in range(20)} | set(spots))
+    group = list(range(len(points)))
+    for i, (lat, lon) in enumerate(points):
+        for j in range(i):
+            if ((lat - points[j][0]) ** 2 + (lon - points[j][1]) ** 2) ** 0.5 <= 0.045 and group[i] != group[j]:
+                old, new = group[i], group[j]
+                group = [new if g == old else g for g in group]
+    rows = [msg(i + 1, secs=i, lat=lat, lon=lon, status=5) for i, (lat, lon) in enumerate(points)]
+    found = {r.id - 1: r.port_id for r in detect_ports(messages_df(spark, rows)).collect()}
+    first = sorted(set(group), key=group.index)
+    assert len(first) > 1
+    assert [found[i] for i in range(len(points))] == [first.index(g) + 1 for g in group]
+
+
+def test_dense_berths_are_not_compared_point_by_point(spark):
+    # Two crowded berths just out of reach: comparing all their points would take 22 billion comparisons.
+    # They slant, so that their bounding boxes are in reach though no two points are.
+    n, slant = 150_000, F.col("lat") - 29.004
+    west = spark.range(n).select((29.004 + F.rand(1) * 0.0039).alias("lat"), (F.rand(2) * 0.0005 - 90.0).alias("lon"))
+    west = west.withColumn("lon", F.col("lon") + slant)
+    east = west.select("lat", (F.col("lon") + 0.0493).alias("lon"))
+    began = time.monotonic()
+    labels = connected_components(*cell_graph(west.unionByName(east))).select("label").distinct().count()
+    assert labels == 2
+    assert time.monotonic() - began < 60
