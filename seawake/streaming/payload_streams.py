@@ -65,11 +65,12 @@ def start_port_tagging(raw_stream: DataFrame, ports: DataFrame, out_path: str,
 
 
 def read_stream_table(spark: SparkSession, folder: str, schema, file_glob: str = "*",
-                      max_files: int = 1) -> DataFrame:
+                      max_bytes: int = 1 << 30) -> DataFrame:
     """A file stream over the Parquet files matching ``file_glob`` in ``folder``, or in folders of that name.
 
-    New files become new micro-batches of at most ``max_files`` files each.
+    New files become micro-batches of about ``max_bytes`` each, as every batch
+    looks through the stored keys, however few payloads it brings.
     The braces make the path a pattern, which may name a file as well as a folder.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
             .parquet(f"{folder}/{{{file_glob}}}"))
