@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seawake.learning import clusters, forecaster, type_logit
+from seawake.learning import clusters, forecaster, prepare, type_logit
 from seawake.learning.features import with_shape_features
 from tests.helpers import messages_df, msg
 
@@ -122,3 +122,16 @@ def test_reports_without_a_complete_one_have_no_clusters(spark):
     scores = clusters.labelling_scores(complete, "vessel_type")
     assert scores["groups"] == 0 and scores["silhouette"] is scores["davies_bouldin"] is None
     assert clusters.sweep_clusters(complete, ks=[2]) == [(2, None, None, None, None)]
+
+
+def test_small_sample_needs_little_driver_memory(spark):
+    points = spark.range(0, 800_000, 1, 16)
+    conf = spark.sparkContext._jsc.sc().conf()
+    usual = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "4m")
+    try:
+        drawn = [r.id for r in clusters.uniform_sample(points, 20_000).collect()]
+    finally:
+        conf.set("spark.driver.maxResultSize", usual)
+    hashed = points.select("id", prepare.unit_hash(42, "id").alias("h")).toPandas()
+    assert drawn == hashed.sort_values(["h", "id"])["id"].head(20_000).tolist()
