@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -75,3 +76,15 @@ def test_sequence_windows_reach_over_days_without_complete_reports(spark):
         rows += [msg(100 * day + i, secs=86400 * day + 300 * i, heading=None) for i in range(5)]
     got = sequence_windows(messages_df(spark, rows)).collect()
     assert {r.ts.day for r in got} == {3, 4, 6} and all(len(r.features) == 10 for r in got)
+
+
+def test_sequence_windows_and_labels_are_never_shuffled(spark, tmp_path, capsys):
+    from seawake.operators.trajectory import sequence_windows
+    rows = [msg(i, secs=60 * i) for i in range(40)]
+    messages_df(spark, rows).write.parquet(str(tmp_path / "reports"))
+    found = sequence_windows(spark.read.parquet(str(tmp_path / "reports")))
+    assert found.count() == 17
+    capsys.readouterr()
+    found.explain("formatted")
+    shuffled = re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("lat_5" in columns or "_win" in columns for columns in shuffled)
