@@ -25,6 +25,13 @@ def reports(spark):
     return messages_df(spark, rows)
 
 
+def test_behaviour_reports_are_sorted_once_and_kept_while_fitting(reports, monkeypatch):
+    kept, fit = [], clusters.component_stages
+    monkeypatch.setattr(clusters, "component_stages", lambda rows, *more: kept.append(rows.storageLevel.useDisk) or fit(rows, *more))
+    clusters.fit_behaviour(reports)
+    assert kept == [True]
+
+
 def test_shape_features_keep_rows_with_zero_or_missing_sizes(spark):
     df = with_shape_features(messages_df(spark, [msg(1, length=100.0, width=20.0, draft=5.0, sog=0.0, lat=29.352, lon=-93.794),
                                                  msg(2, length=0.0, width=0.0), msg(3, length=None)]))
